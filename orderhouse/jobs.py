@@ -8,11 +8,14 @@ through ``orderhouse.sources.store.Warehouse`` and return the published rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
-from orderhouse.operators import cleaning, dedup, profiles
-from orderhouse.plans import gold, reports, silver
-from orderhouse.sources import tables
+from orderhouse.functions.calendar import calendar_columns
+from orderhouse.operators import cleaning, dedup, profiles, quality
+from orderhouse.plans import gold, reports, silver, warehouse
+from orderhouse.schemas import CLEAN_ORDERS_DDL
+from orderhouse.sources import csv_io, tables
 from orderhouse.sources.store import Warehouse
 
 CFG = PipelineConfig()
@@ -79,10 +82,6 @@ def dedup_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from orderhouse.functions.calendar import calendar_columns
-
     ts = tables.orders(spark, data_dir).select("order_datetime").filter(
         F.col("order_datetime").isNotNull()
     ).distinct()
@@ -128,8 +127,6 @@ def restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     f = _fact(spark, data_dir)
     return f.groupBy("delivery_status", "is_delivered", "is_cancelled", "is_failed").agg(
         F.count(F.lit(1)).alias("orders")
@@ -137,8 +134,6 @@ def status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     f = _fact(spark, data_dir)
     return f.groupBy("order_hour", "time_of_day_segment").agg(F.count(F.lit(1)).alias("orders"))
 
@@ -227,3 +222,64 @@ def cancellation_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lapsed_customers(_dim_customer(spark, data_dir), CFG)
+
+
+# -- data quality -------------------------------------------------------------------------
+
+def fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fault_profile(tables.orders(spark, data_dir), CFG.as_of, CFG.cities)
+
+
+def rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the raw orders that do not reach silver, published as
+    ``quarantine.rejected_orders``."""
+    rejected = quality.rejected_orders(tables.orders(spark, data_dir), CFG.as_of)
+    return Warehouse(spark).publish_table(rejected, "quarantine", "rejected_orders")
+
+
+def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_categories(tables.orders(spark, data_dir))
+
+
+def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_fact_keys(
+        _clean(spark, data_dir),
+        tables.customers(spark, data_dir),
+        tables.riders(spark, data_dir),
+        tables.restaurants(spark, data_dir),
+    )
+
+
+def duplicate_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_master_keys(
+        tables.customers(spark, data_dir),
+        tables.riders(spark, data_dir),
+        tables.restaurants(spark, data_dir),
+    )
+
+
+# -- warehouse layers -----------------------------------------------------------------------
+
+def load_raw_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.load_raw_sources(spark, data_dir)
+
+
+def bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.bronze_views(spark, data_dir)
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.refresh(spark, data_dir, CFG)
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse.reconciliation(spark, data_dir, CFG)
+
+
+def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export clean orders as CSV under the warehouse's export folder and read
+    them back with the clean-order schema."""
+    wh = Warehouse(spark)
+    path = wh.new_version_path("exports", "clean_orders_csv")
+    csv_io.write_csv(_clean(spark, data_dir), path)
+    return csv_io.read_csv(spark, path, CLEAN_ORDERS_DDL)

@@ -60,3 +60,5 @@ SELECT customer_rating AS raw_rating,
 FROM delivery_orders
 GROUP BY customer_rating
 """
+
+BRONZE_ORDERS_SQL = "SELECT * FROM delivery_orders"
