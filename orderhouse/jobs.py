@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
 from orderhouse.operators import cleaning, dedup, profiles, quality
-from orderhouse.plans import gold, reports, silver, warehouse
+from orderhouse.plans import gold, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
 from orderhouse.sources.store import Warehouse
@@ -283,3 +283,36 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = wh.new_version_path("exports", "clean_orders_csv")
     csv_io.write_csv(_clean(spark, data_dir), path)
     return csv_io.read_csv(spark, path, CLEAN_ORDERS_DDL)
+
+
+# -- correction extract -------------------------------------------------------------------------
+
+def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the correction extract into silver and publish the merged silver
+    (clean orders plus the winning row's ``extracted_at``)."""
+    base = updates.with_base_stamp(_clean(spark, data_dir))
+    merged = updates.merge_updates(base, tables.order_updates(spark, data_dir), CFG)
+    return Warehouse(spark).publish_table(merged, "silver", "clean_orders")
+
+
+def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.late_update_report(
+        tables.order_updates(spark, data_dir), tables.orders(spark, data_dir)
+    )
+
+
+def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from the order extract, merge the correction
+    extract into silver, then refresh gold touching only changed keys.
+    Returns the refreshed customer dimension."""
+    wh = Warehouse(spark)
+    warehouse.refresh(spark, data_dir, CFG, wh)
+    before = wh.table("silver", "clean_orders")
+    merged = wh.publish_table(
+        updates.merge_updates(
+            updates.with_base_stamp(before), tables.order_updates(spark, data_dir), CFG
+        ),
+        "silver",
+        "clean_orders",
+    )
+    return warehouse.refresh_gold_incrementally(wh, before, merged, CFG)["dim_customer"]

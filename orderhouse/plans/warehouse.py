@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.operators.quality import rejected_orders
-from orderhouse.plans import gold, silver
+from orderhouse.plans import gold, silver, updates
 from orderhouse.sources import tables
 from orderhouse.sources.store import Warehouse
 
@@ -161,3 +161,33 @@ def reconciliation(
         "c.check", "c.left_value", "c.right_value",
         (F.col("c.left_value") == F.col("c.right_value")).alias("passed"),
     )
+
+
+def refresh_gold_incrementally(
+    wh: Warehouse, before: DataFrame, merged: DataFrame, cfg: PipelineConfig
+) -> dict[str, DataFrame]:
+    """Bring the published gold tables up to date with a merged silver table,
+    rebuilding only the rows of keys whose orders changed.
+
+    Every new version is written whole before the catalog points to it, and
+    the customer dimension goes last: a run stopped part-way and started again
+    from the same inputs ends with the same tables.
+    """
+    added, removed = updates.changed_rows(before, merged)
+    clean_merged = merged.select(*[c for c in before.columns])
+    new = {
+        "fct_delivery": updates.refresh_fact(wh.table("gold", "fct_delivery"), added, removed, cfg),
+        "dim_rider": updates.refresh_dimension(
+            wh.table("gold", "dim_rider"), wh.table("bronze", "riders"), clean_merged,
+            added, removed, "rider_id", gold.dim_rider, cfg,
+        ),
+        "dim_restaurant": updates.refresh_dimension(
+            wh.table("gold", "dim_restaurant"), wh.table("bronze", "restaurants"), clean_merged,
+            added, removed, "restaurant_id", gold.dim_restaurant, cfg,
+        ),
+        "dim_customer": updates.refresh_dimension(
+            wh.table("gold", "dim_customer"), wh.table("bronze", "customers"), clean_merged,
+            added, removed, "customer_id", gold.dim_customer, cfg,
+        ),
+    }
+    return {name: wh.publish_table(df, "gold", name) for name, df in new.items()}
