@@ -17,6 +17,7 @@ from orderhouse.plans import gold, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
 from orderhouse.sources.store import Warehouse
+from orderhouse.streaming import order_streams
 
 CFG = PipelineConfig()
 
@@ -316,3 +317,25 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "clean_orders",
     )
     return warehouse.refresh_gold_incrementally(wh, before, merged, CFG)["dim_customer"]
+
+
+# -- streams -------------------------------------------------------------------------------------------
+
+def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.clean_orders_stream(spark, data_dir, CFG)
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.quarantine_stream(spark, data_dir, CFG)
+
+
+def stream_city_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.city_hourly_stream(spark, data_dir, CFG)
+
+
+def stream_restaurant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.restaurant_metrics_stream(spark, data_dir, CFG)
+
+
+def stream_order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_streams.order_updates_merge_stream(spark, data_dir, CFG)

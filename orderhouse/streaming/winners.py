@@ -1,0 +1,127 @@
+"""Stateful keep-latest deduplication of an order stream.
+
+For every order id the state store holds the current winning raw row.  Each
+micro-batch brings new valid rows for some ids; for each such id the winner of
+(state row + new rows) is chosen with the same ranking as the batch job, and
+events are emitted:
+
+* ``win``: the new winner, when it changed;
+* ``retract``: the previous winner it displaced;
+* ``reject``: a new row that lost at once;
+* ``missing_key`` / ``bad_time``: an invalid row, passed through on request.
+
+Consumers fold these events: silver keeps the latest ``win`` per id, the
+quarantine collects ``retract`` and ``reject`` rows, and metrics add a win and
+subtract a retraction.  A built-in streaming aggregate can hold the maximum
+per id but cannot emit the retraction of the row it replaces, which is why
+this step runs as grouped Pandas state; only valid rows reach it, and all
+other work stays in Spark's own operators.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType
+
+from orderhouse.operators.cleaning import has_keys, time_known_and_not_future
+from orderhouse.schemas import ORDER_COLUMNS, ORDERS
+
+REASON = "_reason"
+
+EVENTS = StructType([StructField("kind", StringType(), False)] + ORDERS.fields)
+
+
+def _clamped(v):
+    if v is None or (isinstance(v, float) and v != v):
+        return Decimal(0)
+    return v if v > 0 else Decimal(0)
+
+
+def _rank_key(row: tuple) -> tuple:
+    """Order time, clamped total, then every raw column; a missing value sorts
+    below any value (the ordering of Spark's struct comparison)."""
+    t = row[ORDER_COLUMNS.index("order_datetime")]
+    total = _clamped(row[ORDER_COLUMNS.index("order_total")])
+    fields = (t, total, *row)
+    return tuple((v is not None, v) for v in fields)
+
+
+def _plain(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and v != v:
+        return v
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    return v
+
+
+def _rows(pdf: pd.DataFrame) -> list[tuple]:
+    pdf = pdf[ORDER_COLUMNS].astype(object).where(pdf[ORDER_COLUMNS].notna(), None)
+    return [tuple(_plain(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
+
+
+def _choose(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    new_rows: list[tuple] = []
+    events: list[tuple] = []
+    for pdf in batches:
+        reasons = pdf[REASON].tolist()
+        for reason, row in zip(reasons, _rows(pdf)):
+            if reason is None or reason != reason:
+                new_rows.append(row)
+            else:
+                events.append((reason, *row))
+    if not new_rows:
+        yield pd.DataFrame(events, columns=["kind", *ORDER_COLUMNS])
+        return
+    previous = tuple(state.get) if state.exists else None
+    candidates = ([previous] if previous is not None else []) + new_rows
+    winner = max(candidates, key=_rank_key)
+    if previous is not None and _rank_key(winner) == _rank_key(previous):
+        events += [("reject", *r) for r in new_rows]
+    else:
+        events.append(("win", *winner))
+        if previous is not None:
+            events.append(("retract", *previous))
+        skipped = False
+        for r in new_rows:
+            if not skipped and r == winner:
+                skipped = True
+                continue
+            events.append(("reject", *r))
+        state.update(winner)
+    yield pd.DataFrame(events, columns=["kind", *ORDER_COLUMNS])
+
+
+def winner_events(stream: DataFrame, as_of: str, keep_invalid: bool = False) -> DataFrame:
+    """Turn a stream of raw order rows into win / retract / reject events.
+
+    Invalid rows (a missing key or a bad time) never touch the state; with
+    ``keep_invalid`` they pass through as ``missing_key`` / ``bad_time``
+    events, otherwise they are filtered out before the shuffle.
+    """
+    keyed = has_keys()
+    timed = time_known_and_not_future(as_of)
+    reason = (
+        F.when(~keyed, F.lit("missing_key"))
+        .when(~timed, F.lit("bad_time"))
+        .otherwise(F.lit(None).cast("string"))
+    )
+    tagged = stream.select(*ORDER_COLUMNS, reason.alias(REASON))
+    if not keep_invalid:
+        tagged = tagged.filter(F.col(REASON).isNull())
+    return tagged.groupBy("order_id").applyInPandasWithState(
+        _choose,
+        outputStructType=EVENTS,
+        stateStructType=ORDERS,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
