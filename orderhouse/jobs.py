@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
-from orderhouse.operators import cleaning, dedup, profiles, quality
+from orderhouse.operators import approx, cleaning, dedup, profiles, quality, synth
 from orderhouse.plans import gold, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
@@ -339,3 +339,42 @@ def stream_restaurant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_streams.order_updates_merge_stream(spark, data_dir, CFG)
+
+
+# -- approximate answers and samples ---------------------------------------------------------------
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_customers(_clean(spark, data_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_clean(spark, data_dir))
+
+
+def approx_heavy_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_restaurants(_clean(spark, data_dir))
+
+
+def sample_orders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sample_by_city(_clean(spark, data_dir), 0.01, seed=42)
+
+
+# -- synthetic data ---------------------------------------------------------------------------------
+
+def synth_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many synthetic orders as the order extract holds, referencing the
+    given master tables."""
+    n = tables.orders(spark, data_dir).count()
+    return synth.synth_orders(
+        spark,
+        tables.customers(spark, data_dir),
+        tables.riders(spark, data_dir),
+        tables.restaurants(spark, data_dir),
+        n,
+        seed=42,
+        as_of=CFG.as_of,
+    )
+
+
+def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.inject_faults(tables.orders(spark, data_dir), 0.08, seed=42, as_of=CFG.as_of)
