@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
+from orderhouse.ml import models
 from orderhouse.operators import approx, cleaning, dedup, profiles, quality, synth
 from orderhouse.plans import gold, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
@@ -378,3 +379,26 @@ def synth_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return synth.inject_faults(tables.orders(spark, data_dir), 0.08, seed=42, as_of=CFG.as_of)
+
+
+# -- models ----------------------------------------------------------------------------------------------
+
+def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_value_clusters(_fact(spark, data_dir), _dim_customer(spark, data_dir), CFG.as_of)
+
+
+def delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.delivery_failure_model(
+        _fact(spark, data_dir), tables.riders(spark, data_dir), tables.restaurants(spark, data_dir)
+    )
+
+
+def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    predictions, _ = models.rating_prediction(
+        _fact(spark, data_dir), tables.riders(spark, data_dir), tables.restaurants(spark, data_dir)
+    )
+    return predictions
+
+
+def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.daily_demand_forecast(spark, _fact(spark, data_dir), CFG.as_of)
