@@ -4,35 +4,24 @@ The winner of an order id is the row with the latest ``order_datetime``, then
 the highest clamped ``order_total``; remaining ties are broken by the other
 columns so that every run, partitioning and stream picks the same row.
 
-The winner is found with a grouped ``max`` over a struct whose leading fields
-are the ranking keys.  Unlike a window partitioned by the order id, an
-aggregate is combined map-side before the shuffle, so a hot id (an extract
-that stamps one id on a large share of rows) collapses to one row per input
-partition instead of landing whole in one task.
+The winner is ``row_number() = 1`` over the order id.  Spark plans this
+filter as a group limit on both sides of the shuffle: every input partition
+is sorted and cut to its best row per id before anything moves, so a hot id
+(an extract that stamps one id on a large share of rows) arrives at its
+reducer as one row per map partition, never as the whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.operators.cleaning import clamp_money
 from orderhouse.operators.ranking import row_number_within
 
 
-def ranking_struct(
-    columns: Sequence[str],
-    rank_cols: Sequence[Column],
-    name: str = "w",
-) -> Column:
-    """A struct that orders rows by ``rank_cols`` first, then by every column."""
-    fields = [c.alias(f"_k{i}") for i, c in enumerate(rank_cols)]
-    fields += [F.col(c).alias(c) for c in columns]
-    return F.struct(*fields).alias(name)
-
-
 def latest_per_key(
     df: DataFrame,
     key: str,
@@ -40,13 +29,16 @@ def latest_per_key(
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per ``key`` (NULL keys form one group): the row with the
-    largest ``rank_cols``, values unchanged."""
+    largest ``rank_cols``, values unchanged.  Remaining ties are broken by the
+    other columns, descending, a missing value counting as the smallest."""
     columns = list(columns or df.columns)
-    win = (
-        df.groupBy(F.col(key).alias("_key"))
-        .agg(F.max(ranking_struct(columns, rank_cols)).alias("w"))
+    order = [c.desc_nulls_last() for c in rank_cols] + [F.col(c).desc_nulls_last() for c in columns]
+    w = Window.partitionBy(key).orderBy(*order)
+    return (
+        df.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .select(*columns)
     )
-    return win.select(*[F.col(f"w.{c}").alias(c) for c in columns])
 
 
 def order_rank_cols() -> list[Column]:

@@ -78,17 +78,29 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.point_to(layer, name, path, partitioned=bool(partition_by))
+        self.point_to(layer, name, path, partitioned=bool(partition_by), schema=df.schema)
         return self.table(layer, name)
 
-    def point_to(self, layer: str, name: str, path: str, partitioned: bool = False) -> None:
-        """Make the catalog entry of ``layer.name`` refer to a written folder."""
+    def point_to(
+        self, layer: str, name: str, path: str, partitioned: bool = False, schema=None
+    ) -> None:
+        """Make the catalog entry of ``layer.name`` refer to a written folder.
+
+        The entry is moved in place when the columns are unchanged and
+        created afresh when they differ, since a moved entry keeps its old
+        column list.
+        """
         self.ensure_layer(layer)
         q = self.qualified(layer, name)
         exists = self.spark.catalog.tableExists(f"{layer}.{name}")
         if exists and self._is_view(layer, name):
             self.spark.sql(f"DROP VIEW {q}")
             exists = False
+        if exists and schema is not None:
+            current = self.spark.table(f"{layer}.{name}").schema
+            if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in schema]:
+                self.spark.sql(f"DROP TABLE {q}")
+                exists = False
         if exists and not partitioned:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {q}")

@@ -20,10 +20,12 @@ other work stays in Spark's own operators.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -125,3 +127,8 @@ def winner_events(stream: DataFrame, as_of: str, keep_invalid: bool = False) ->
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+
+
+# Ship this module's functions to the Python workers by value, so executors
+# run the stateful step without the package being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
