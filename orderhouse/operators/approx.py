@@ -55,18 +55,17 @@ def heavy_restaurants(clean: DataFrame, share: float = 0.01) -> DataFrame:
     One aggregation pass: every partition counts its rows per restaurant
     before the shuffle, so the hot restaurant arrives as one partial count
     per partition.  The counts are exact, which meets any error bound on the
-    estimate; the total is the sum of the per-restaurant counts.
+    estimate; the total is the sum of the per-restaurant counts, read back as
+    one number.
     """
     counts = (
         clean.filter(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id")
         .agg(F.count(F.lit(1)).alias("est_orders"))
     )
-    total = counts.agg(F.sum("est_orders").alias("_n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .filter(F.col("est_orders") * F.lit(1.0) >= F.col("_n") * F.lit(share))
-        .select("restaurant_id", "est_orders")
+    total = counts.agg(F.sum("est_orders")).first()[0] or 0
+    return counts.filter(F.col("est_orders") >= F.lit(share * total)).select(
+        "restaurant_id", "est_orders"
     )
 
 

@@ -332,11 +332,10 @@ def customer_rfm_scores(fact: DataFrame, cfg: PipelineConfig = PipelineConfig())
     scored = strictly_smaller_count(base, F.col("recency_days") * -1, "_b_r")
     scored = strictly_smaller_count(scored, F.col("frequency"), "_b_f")
     scored = strictly_smaller_count(scored, F.col("monetary"), "_b_m")
-    n = scored.agg(F.count(F.lit(1)).alias("_n"))
-    scored = scored.crossJoin(F.broadcast(n))
+    n = base.count()
 
     def score(b: str):
-        return (F.lit(1) + F.expr(f"({b} * 5) div _n")).cast("int")
+        return (F.lit(1) + F.expr(f"({b} * 5) div {max(n, 1)}")).cast("int")
 
     return scored.select(
         "customer_id",

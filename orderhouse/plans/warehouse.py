@@ -112,30 +112,37 @@ def reconciliation(
     rejected = rejected_orders(raw_orders, cfg.as_of)
     dr = wh.table("gold", "dim_rider")
 
-    def n(df: DataFrame, alias: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(alias))
+    def n(df: DataFrame, name: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(
+            F.lit(name).alias("metric"), "value"
+        )
 
-    ids = clean.agg(F.count_distinct(F.coalesce(F.col("order_id"), F.lit("\u0000null"))).alias("ids"))
+    ids = clean.agg(
+        F.count_distinct(F.coalesce(F.col("order_id"), F.lit("\u0000null"))).cast("bigint").alias("value")
+    ).select(F.lit("ids").alias("metric"), "value")
     overflow = dr.agg(
         F.count_if(
             F.col("successful_deliveries") + F.col("failed_deliveries") + F.col("cancelled_deliveries")
             > F.col("total_deliveries")
-        ).alias("overflow")
-    )
-    one = (
-        n(wh.table("gold", "fct_delivery"), "fact")
-        .crossJoin(n(clean, "silver"))
-        .crossJoin(ids)
-        .crossJoin(n(raw_orders, "raw"))
-        .crossJoin(n(rejected, "rejected"))
-        .crossJoin(n(wh.table("gold", "dim_customer"), "dc"))
-        .crossJoin(n(wh.table("raw", "customers"), "mc"))
-        .crossJoin(n(dr, "dr"))
-        .crossJoin(n(wh.table("raw", "riders"), "mr"))
-        .crossJoin(n(wh.table("gold", "dim_restaurant"), "dd"))
-        .crossJoin(n(wh.table("raw", "restaurants"), "md"))
-        .crossJoin(overflow)
-    )
+        ).cast("bigint").alias("value")
+    ).select(F.lit("overflow").alias("metric"), "value")
+    metrics = reduce(DataFrame.unionByName, [
+        n(wh.table("gold", "fct_delivery"), "fact"),
+        n(clean, "silver"),
+        ids,
+        n(raw_orders, "raw"),
+        n(rejected, "rejected"),
+        n(wh.table("gold", "dim_customer"), "dc"),
+        n(wh.table("raw", "customers"), "mc"),
+        n(dr, "dr"),
+        n(wh.table("raw", "riders"), "mr"),
+        n(wh.table("gold", "dim_restaurant"), "dd"),
+        n(wh.table("raw", "restaurants"), "md"),
+        overflow,
+    ])
+    names = ["fact", "silver", "ids", "raw", "rejected", "dc", "mc", "dr", "mr", "dd", "md", "overflow"]
+    # Twelve one-row counts turned into one row of columns.
+    one = metrics.groupBy().pivot("metric", names).agg(F.first("value"))
     checks = [
         ("fact_vs_silver", "fact", "silver"),
         ("silver_unique_ids", "ids", "silver"),
