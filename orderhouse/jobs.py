@@ -310,14 +310,14 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     warehouse.refresh(spark, data_dir, CFG, wh)
     before = wh.table("silver", "clean_orders")
+    extract = tables.order_updates(spark, data_dir)
     merged = wh.publish_table(
-        updates.merge_updates(
-            updates.with_base_stamp(before), tables.order_updates(spark, data_dir), CFG
-        ),
+        updates.merge_updates(updates.with_base_stamp(before), extract, CFG),
         "silver",
         "clean_orders",
     )
-    return warehouse.refresh_gold_incrementally(wh, before, merged, CFG)["dim_customer"]
+    ids = updates.touched_ids(extract, CFG)
+    return warehouse.refresh_gold_incrementally(wh, before, merged, CFG, ids)["dim_customer"]
 
 
 # -- streams -------------------------------------------------------------------------------------------

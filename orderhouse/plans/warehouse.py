@@ -171,16 +171,21 @@ def reconciliation(
 
 
 def refresh_gold_incrementally(
-    wh: Warehouse, before: DataFrame, merged: DataFrame, cfg: PipelineConfig
+    wh: Warehouse,
+    before: DataFrame,
+    merged: DataFrame,
+    cfg: PipelineConfig,
+    ids: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Bring the published gold tables up to date with a merged silver table,
-    rebuilding only the rows of keys whose orders changed.
+    rebuilding only the rows of keys whose orders changed.  ``ids``, the
+    order ids the applied extract touched, limits the search for changes.
 
     Every new version is written whole before the catalog points to it, and
     the customer dimension goes last: a run stopped part-way and started again
     from the same inputs ends with the same tables.
     """
-    added, removed = updates.changed_rows(before, merged)
+    added, removed = updates.changed_rows(before, merged, ids)
     clean_merged = merged.select(*[c for c in before.columns])
     new = {
         "fct_delivery": updates.refresh_fact(wh.table("gold", "fct_delivery"), added, removed, cfg),
