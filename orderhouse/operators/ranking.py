@@ -14,11 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _range_partitions(df: DataFrame) -> int:
+    """An explicit partition count for the range exchange.
+
+    Adaptive execution never coalesces a repartition with a given count, so
+    every branch that reads the exchange sees the same partition ids.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def smaller_counts(values: DataFrame) -> DataFrame:
     """For a DataFrame with columns ``_v`` and ``_c`` (a value and its count,
     one row per distinct value), add ``_smaller``: the total count of strictly
     smaller values."""
-    ranged = values.repartitionByRange("_v").withColumn("_pid", F.spark_partition_id())
+    ranged = values.repartitionByRange(_range_partitions(values), "_v").withColumn(
+        "_pid", F.spark_partition_id()
+    )
     inside = Window.partitionBy("_pid").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -65,7 +76,7 @@ def row_number_within(df: DataFrame, key: str, order: list[Column]) -> DataFrame
     """
     sort_cols = [F.col(key).asc_nulls_first(), *order]
     ranged = (
-        df.repartitionByRange(*sort_cols)
+        df.repartitionByRange(_range_partitions(df), *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
