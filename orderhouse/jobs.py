@@ -402,3 +402,30 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_demand_forecast(spark, _fact(spark, data_dir), CFG.as_of)
+
+
+def synth_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic master rows of every kind, as many of each as the given
+    master table holds, stacked as (kind, key, name, city, attribute)."""
+    parts = []
+    for kind, key, name, attr in (
+        ("customers", "customer_id", "customer_name", "phone"),
+        ("riders", "rider_id", "rider_name", "vehicle"),
+        ("restaurants", "restaurant_id", "restaurant_name", "cuisine_type"),
+    ):
+        n = tables.read_source(spark, data_dir, kind).count()
+        df = synth.synth_entities(spark, kind, n, seed=42, as_of=CFG.as_of)
+        parts.append(
+            df.select(
+                F.lit(kind).alias("kind"),
+                F.col(key).alias("key"),
+                F.col(name).alias("name"),
+                "city",
+                F.col(attr).alias("attribute"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def rider_base_city_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rider_base_city_share(_fact(spark, data_dir), tables.riders(spark, data_dir))

@@ -405,3 +405,28 @@ def lapsed_customers(
         "last_order_date",
         since.alias("days_since_last"),
     ).filter((F.col("total_orders") >= min_orders) & (F.col("days_since_last") > days))
+
+
+def rider_base_city_share(fact: DataFrame, riders: DataFrame) -> DataFrame:
+    """Per rider with deliveries: orders, orders in the rider's base city
+    (clean order city equal to the master city ignoring case and outer
+    spaces) and their share in percent.  A repeated master key counts with
+    its smallest base city; riders missing from the master are left out."""
+    base = (
+        riders.filter(F.col("rider_id").isNotNull())
+        .groupBy("rider_id")
+        .agg(F.min("city").alias("base_city"))
+    )
+    same = F.upper(F.trim(F.col("city"))) == F.upper(F.trim(F.col("base_city")))
+    home = (
+        fact.join(base, "rider_id")
+        .groupBy("rider_id", "base_city")
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(same).alias("base_city_orders"))
+    )
+    return home.select(
+        "rider_id",
+        "base_city",
+        "orders",
+        "base_city_orders",
+        pct_half_up("base_city_orders", "orders").alias("base_city_pct"),
+    )

@@ -241,3 +241,18 @@ SELECT customer_id, customer_name, total_orders, lifetime_value, last_order_date
 FROM dim_customer
 WHERE total_orders >= 3 AND DATE '2025-01-01' - last_order_date > 90
 """
+
+RIDER_BASE_CITY_SHARE_SQL = f"""
+WITH {FACT_CTE_SQL},
+base AS (SELECT rider_id, min(city) AS base_city FROM delivery_riders
+         WHERE rider_id IS NOT NULL GROUP BY rider_id),
+g AS (
+    SELECT f.rider_id, b.base_city, count(*) AS orders,
+           count(*) FILTER (WHERE upper(trim(f.city, ' ')) = upper(trim(b.base_city, ' '))) AS base_city_orders
+    FROM fact f JOIN base b ON f.rider_id = b.rider_id
+    GROUP BY f.rider_id, b.base_city
+)
+SELECT rider_id, base_city, orders, base_city_orders,
+       {pct_sql('base_city_orders', 'orders')} AS base_city_pct
+FROM g
+"""

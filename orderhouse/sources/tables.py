@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderhouse import schemas
+from orderhouse.sources import csv_io
 
 # source name -> (file stem in a data folder, declared schema)
 SOURCES = {
@@ -51,18 +52,10 @@ def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_source(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """Read a CSV seed with a header against a declared schema.
+    """Read a CSV seed with a header against the source's declared schema.
 
-    Malformed values fail the read (``FAILFAST``); an empty cell is NULL and a
-    quoted empty string stays empty.
+    Malformed values fail the read; an empty cell is NULL and a quoted empty
+    string stays empty (see ``orderhouse.sources.csv_io``).
     """
     _, schema = SOURCES[source]
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
+    return csv_io.read_csv(spark, path, schema)

@@ -3,6 +3,7 @@ data against their stated laws."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter
 
@@ -124,3 +125,39 @@ def test_inject_faults_laws(spark, small_dir):
         }[r.fault], (r.fault, diff)
     again = synth.inject_faults(base.repartition(7), 0.08, seed=11)
     assert rows_of_spark(again) == rows_of_spark(faulted)
+
+
+def test_synth_entities_match_declared_schemas(spark):
+    from orderhouse import schemas
+    from orderhouse.config import CITIES, CUISINES, VEHICLES
+
+    for kind, schema, n in (
+        ("customers", schemas.CUSTOMERS, 3000),
+        ("riders", schemas.RIDERS, 500),
+        ("restaurants", schemas.RESTAURANTS, 2000),
+    ):
+        df = synth.synth_entities(spark, kind, n, seed=5)
+        assert [f.name for f in df.schema.fields] == schema.names
+        rows = df.collect()
+        assert len(rows) == n
+        assert len({r[0] for r in rows}) == n
+        assert {r.city for r in rows} <= set(CITIES)
+        again = synth.synth_entities(spark, kind, n, seed=5)
+        assert rows_of_spark(again) == rows_of_spark(df)
+    riders = synth.synth_entities(spark, "riders", 500, seed=5).collect()
+    assert {r.vehicle for r in riders} <= set(VEHICLES)
+    rest = synth.synth_entities(spark, "restaurants", 100, seed=5).collect()
+    assert {r.cuisine_type for r in rest} <= set(CUISINES)
+    cust = synth.synth_entities(spark, "customers", 2000, seed=5).collect()
+    assert all(len(r.phone) == 11 and r.phone.startswith("0900") for r in cust)
+    assert all(365 <= (dt.date(2025, 1, 1) - r.signup_date).days <= 1095 for r in cust)
+
+
+def test_synth_orders_over_synthetic_masters(spark):
+    cust = synth.synth_entities(spark, "customers", 300, seed=1)
+    ride = synth.synth_entities(spark, "riders", 50, seed=1)
+    rest = synth.synth_entities(spark, "restaurants", 200, seed=1)
+    orders = synth.synth_orders(spark, cust, ride, rest, 1500, seed=1)
+    cities = {r.customer_id: r.city for r in cust.collect()}
+    for r in orders.collect():
+        assert r.city == cities[r.customer_id]

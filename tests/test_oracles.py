@@ -52,6 +52,7 @@ CASES = [
     ("rider_daily_load", jobs.rider_daily_load, reports_sql.RIDER_DAILY_LOAD_SQL),
     ("cancellation_hotspots", jobs.cancellation_hotspots, reports_sql.CANCELLATION_HOTSPOTS_SQL),
     ("lapsed_customers", jobs.lapsed_customers, reports_sql.LAPSED_CUSTOMERS_SQL),
+    ("rider_base_city_share", jobs.rider_base_city_share, reports_sql.RIDER_BASE_CITY_SHARE_SQL),
 ]
 
 

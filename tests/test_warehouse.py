@@ -68,3 +68,29 @@ def test_csv_round_trip_keeps_awkward_strings(spark, scratch):
     back = csv_io.read_csv(spark, path, "i int, s string")
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
     assert back.filter(F.col("s").isNull()).count() == 1
+
+
+def test_csv_seeds_load_with_declared_schema(spark, small_dir, scratch):
+    from orderhouse.sources import csv_io
+
+    for source in ("orders", "customers", "riders", "restaurants"):
+        df = tables.read_source(spark, small_dir, source)
+        path = f"{scratch}/seed_{source}"
+        csv_io.write_csv(df, path)
+        back = tables.read_csv_source(spark, path, source)
+        assert rows_of_spark(back) == rows_of_spark(df), source
+
+
+def test_malformed_csv_seed_fails(spark, scratch):
+    import pytest
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    path = f"{scratch}/bad_seed"
+    spark.createDataFrame(
+        [("ORD000001", "2024-01-01 10:00:00.000000", "C1", "R1", "T1", "Cebu", "Korean", "two",
+          "10.0000", "29.0000", "Maya", "Delivered", "4.0")],
+        ",".join(f"c{i} string" for i in range(13)),
+    ).write.option("header", True).csv(path)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        tables.read_csv_source(spark, path, "orders").collect()
