@@ -95,11 +95,15 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver clean orders and publish them as ``silver.clean_orders``."""
-    return Warehouse(spark).publish_table(_clean(spark, data_dir), "silver", "clean_orders")
+    return Warehouse(spark).publish_table(
+        _clean(spark, data_dir), "silver", "clean_orders", warehouse.MONTH_PARTITION
+    )
 
 
 def fct_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark).publish_table(_fact(spark, data_dir), "gold", "fct_delivery")
+    return Warehouse(spark).publish_table(
+        _fact(spark, data_dir), "gold", "fct_delivery", warehouse.MONTH_PARTITION
+    )
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +298,7 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     (clean orders plus the winning row's ``extracted_at``)."""
     base = updates.with_base_stamp(_clean(spark, data_dir))
     merged = updates.merge_updates(base, tables.order_updates(spark, data_dir), CFG)
-    return Warehouse(spark).publish_table(merged, "silver", "clean_orders")
+    return Warehouse(spark).publish_table(merged, "silver", "clean_orders", warehouse.MONTH_PARTITION)
 
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,12 +313,13 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the refreshed customer dimension."""
     wh = Warehouse(spark)
     warehouse.refresh(spark, data_dir, CFG, wh)
-    before = wh.table("silver", "clean_orders")
+    before = wh.snapshot("silver", "clean_orders")
     extract = tables.order_updates(spark, data_dir)
     merged = wh.publish_table(
         updates.merge_updates(updates.with_base_stamp(before), extract, CFG),
         "silver",
         "clean_orders",
+        warehouse.MONTH_PARTITION,
     )
     ids = updates.touched_ids(extract, CFG)
     return warehouse.refresh_gold_incrementally(wh, before, merged, CFG, ids)["dim_customer"]

@@ -65,9 +65,16 @@ def bronze_views(spark: SparkSession, data_dir: str, wh: Warehouse | None = None
     return publish_bronze(wh)["orders"]
 
 
+# Silver and the fact are stored one folder per order month.
+MONTH_PARTITION = ["order_month"]
+
+
 def build_silver(wh: Warehouse, cfg: PipelineConfig) -> DataFrame:
     return wh.publish_table(
-        silver.clean_orders(wh.table("bronze", "orders"), cfg), "silver", "clean_orders"
+        silver.clean_orders(wh.table("bronze", "orders"), cfg),
+        "silver",
+        "clean_orders",
+        partition_by=MONTH_PARTITION,
     )
 
 
@@ -78,7 +85,10 @@ def build_gold(wh: Warehouse, clean: DataFrame, cfg: PipelineConfig) -> dict[str
         "dim_rider": gold.dim_rider(wh.table("bronze", "riders"), clean, cfg),
         "dim_restaurant": gold.dim_restaurant(wh.table("bronze", "restaurants"), clean, cfg),
     }
-    return {name: wh.publish_table(df, "gold", name) for name, df in built.items()}
+    return {
+        name: wh.publish_table(df, "gold", name, MONTH_PARTITION if name == "fct_delivery" else None)
+        for name, df in built.items()
+    }
 
 
 def refresh(
@@ -188,18 +198,21 @@ def refresh_gold_incrementally(
     added, removed = updates.changed_rows(before, merged, ids)
     clean_merged = merged.select(*[c for c in before.columns])
     new = {
-        "fct_delivery": updates.refresh_fact(wh.table("gold", "fct_delivery"), added, removed, cfg),
+        "fct_delivery": updates.refresh_fact(wh.snapshot("gold", "fct_delivery"), added, removed, cfg),
         "dim_rider": updates.refresh_dimension(
-            wh.table("gold", "dim_rider"), wh.table("bronze", "riders"), clean_merged,
+            wh.snapshot("gold", "dim_rider"), wh.table("bronze", "riders"), clean_merged,
             added, removed, "rider_id", gold.dim_rider, cfg,
         ),
         "dim_restaurant": updates.refresh_dimension(
-            wh.table("gold", "dim_restaurant"), wh.table("bronze", "restaurants"), clean_merged,
+            wh.snapshot("gold", "dim_restaurant"), wh.table("bronze", "restaurants"), clean_merged,
             added, removed, "restaurant_id", gold.dim_restaurant, cfg,
         ),
         "dim_customer": updates.refresh_dimension(
-            wh.table("gold", "dim_customer"), wh.table("bronze", "customers"), clean_merged,
+            wh.snapshot("gold", "dim_customer"), wh.table("bronze", "customers"), clean_merged,
             added, removed, "customer_id", gold.dim_customer, cfg,
         ),
     }
-    return {name: wh.publish_table(df, "gold", name) for name, df in new.items()}
+    return {
+        name: wh.publish_table(df, "gold", name, MONTH_PARTITION if name == "fct_delivery" else None)
+        for name, df in new.items()
+    }

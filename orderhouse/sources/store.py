@@ -72,14 +72,20 @@ class Warehouse:
         name: str,
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """Replace ``layer.name`` whole with ``df`` and return the published table."""
+        """Replace ``layer.name`` whole with ``df`` and return the published
+        table, columns in ``df``'s order.
+
+        With ``partition_by`` each task writes its rows straight into one
+        folder per partition value (no extra shuffle), and readers that filter
+        on those columns skip the other folders.
+        """
         path = self.new_version_path(layer, name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.point_to(layer, name, path, partitioned=bool(partition_by), schema=df.schema)
-        return self.table(layer, name)
+        return self.table(layer, name).select(*df.columns)
 
     def point_to(
         self, layer: str, name: str, path: str, partitioned: bool = False, schema=None
@@ -98,7 +104,9 @@ class Warehouse:
             exists = False
         if exists and schema is not None:
             current = self.spark.table(f"{layer}.{name}").schema
-            if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in schema]:
+            if sorted((f.name, f.dataType.simpleString()) for f in current) != sorted(
+                (f.name, f.dataType.simpleString()) for f in schema
+            ):
                 self.spark.sql(f"DROP TABLE {q}")
                 exists = False
         if exists and not partitioned:
@@ -127,8 +135,16 @@ class Warehouse:
         return self.spark.table(f"{layer}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
+        """The table as the catalog names it; a later publish changes what a
+        partitioned table's DataFrame reads."""
         return self.spark.table(f"{layer}.{name}")
 
+    def snapshot(self, layer: str, name: str) -> DataFrame:
+        """The current version of a table, pinned: it keeps reading the same
+        version folder after the table is published again."""
+        columns = self.table(layer, name).columns
+        return self.spark.read.parquet(self.location(layer, name)).select(*columns)
+
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
         for r in rows:

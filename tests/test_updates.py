@@ -47,4 +47,5 @@ def test_incremental_refresh_equals_rebuild(spark, small_dir):
     ):
         assert rows_of_spark(wh.table("gold", name)) == rows_of_spark(build(master, merged, CFG))
     fact = gold.fct_delivery(merged.drop("extracted_at"), CFG)
-    assert rows_of_spark(wh.table("gold", "fct_delivery")) == rows_of_spark(fact)
+    published = wh.table("gold", "fct_delivery").select(*fact.columns)
+    assert rows_of_spark(published) == rows_of_spark(fact)
