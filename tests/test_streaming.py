@@ -112,3 +112,24 @@ def test_stream_updates_merge_equals_batch(spark, small_dir):
     got = jobs.stream_order_updates_merge(spark, small_dir)
     want = jobs.merge_order_updates(spark, small_dir)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_replayed_batch_changes_nothing(spark, landing, scratch):
+    """A stop after a batch's logs are written but before its commit is
+    recorded makes Spark run that batch again on restart."""
+    from orderhouse.streaming.sources import stream_home
+
+    folder = os.path.join(scratch, "landing-replay")
+    _phase(landing, folder, 4)
+    first_clean = rows_of_spark(order_streams.clean_orders_stream(spark, folder, CFG, max_files_per_trigger=1))
+    first_quarantine = rows_of_spark(order_streams.quarantine_stream(spark, folder, CFG))
+    checkpoint, _ = stream_home(spark, order_streams.ORDERS_STREAM, folder)
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    assert rows_of_spark(order_streams.clean_orders_stream(spark, folder, CFG)) == first_clean
+    assert rows_of_spark(order_streams.quarantine_stream(spark, folder, CFG)) == first_quarantine
+    assert last in os.listdir(commits)

@@ -94,3 +94,19 @@ def test_malformed_csv_seed_fails(spark, scratch):
     ).write.option("header", True).csv(path)
     with pytest.raises((PySparkException, Py4JJavaError)):
         tables.read_csv_source(spark, path, "orders").collect()
+
+
+def test_refresh_after_a_stop_ends_with_the_same_tables(spark, small_dir, scratch):
+    from orderhouse.config import PipelineConfig
+    from orderhouse.plans import warehouse
+
+    cfg = PipelineConfig()
+    clean_run = Warehouse(spark, root=f"{scratch}/wh-clean")
+    warehouse.refresh(spark, small_dir, cfg, clean_run)
+    expected = {n: rows_of_spark(clean_run.snapshot("gold", n)) for n in warehouse.GOLD_TABLES}
+    stopped = Warehouse(spark, root=f"{scratch}/wh-stopped")
+    warehouse.load_raw(spark, small_dir, stopped)
+    warehouse.publish_bronze(stopped)
+    warehouse.refresh(spark, small_dir, cfg, stopped)
+    for n in warehouse.GOLD_TABLES:
+        assert rows_of_spark(stopped.snapshot("gold", n)) == expected[n], n
