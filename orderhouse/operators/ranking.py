@@ -13,22 +13,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.sources.store import checkpoint_root
+
 
 def _range_partitions(df: DataFrame) -> int:
-    """An explicit partition count for the range exchange.
+    """An explicit partition count for the range exchange (adaptive execution
+    never coalesces a repartition with a given count)."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-    Adaptive execution never coalesces a repartition with a given count, so
-    every branch that reads the exchange sees the same partition ids.
+def _frozen(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder.
+
+    The partition ids and row positions assigned after a range exchange are
+    read by two branches of the plan.  Range bounds come from a sample of the
+    input, and rows reach a partition in no fixed order after a shuffle, so
+    two evaluations could disagree; a checkpoint fixes one evaluation for
+    both, and also survives the loss of the executors that computed it.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def smaller_counts(values: DataFrame) -> DataFrame:
     """For a DataFrame with columns ``_v`` and ``_c`` (a value and its count,
     one row per distinct value), add ``_smaller``: the total count of strictly
     smaller values."""
-    ranged = values.repartitionByRange(_range_partitions(values), "_v").withColumn(
-        "_pid", F.spark_partition_id()
+    ranged = _frozen(
+        values.repartitionByRange(_range_partitions(values), "_v").withColumn(
+            "_pid", F.spark_partition_id()
+        )
     )
     inside = Window.partitionBy("_pid").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, -1
@@ -75,7 +89,7 @@ def row_number_within(df: DataFrame, key: str, order: list[Column]) -> DataFrame
     key) supply the offset.
     """
     sort_cols = [F.col(key).asc_nulls_first(), *order]
-    ranged = (
+    ranged = _frozen(
         df.repartitionByRange(_range_partitions(df), *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
