@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,10 +77,6 @@ class PipelineConfig:
     top_rated_rating: str = "4.50"
     popular_orders: int = 15
     high_value_total: int = 500
-    extra: dict = field(default_factory=dict)
-
-    def as_of_col(self) -> Column:
-        return as_of_literal(self.as_of)
 
 
 def as_of_literal(as_of: str) -> Column:

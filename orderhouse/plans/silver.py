@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
@@ -52,7 +51,3 @@ def clean_orders(orders: DataFrame, cfg: PipelineConfig = PipelineConfig()) -> D
     """
     winners = keep_latest(valid_orders(orders, cfg))
     return clean_rows(winners, cfg)
-
-
-def order_ids(clean: DataFrame) -> DataFrame:
-    return clean.select(F.col("order_id"))

@@ -17,8 +17,6 @@ SOURCES = {
     "order_updates": ("order_updates", schemas.ORDER_UPDATES),
 }
 
-MASTER_SOURCES = ("customers", "riders", "restaurants")
-
 
 def source_path(data_dir: str, source: str) -> str:
     stem, _ = SOURCES[source]
