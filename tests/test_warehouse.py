@@ -110,3 +110,25 @@ def test_refresh_after_a_stop_ends_with_the_same_tables(spark, small_dir, scratc
     warehouse.refresh(spark, small_dir, cfg, stopped)
     for n in warehouse.GOLD_TABLES:
         assert rows_of_spark(stopped.snapshot("gold", n)) == expected[n], n
+
+
+def test_raw_load_fails_on_a_mistyped_source(spark, small_dir, scratch):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    folder = f"{scratch}/mistyped"
+    shutil.copytree(small_dir, folder, ignore=shutil.ignore_patterns("delivery_orders.parquet"))
+    table = pq.read_table(f"{small_dir}/delivery_orders.parquet")
+    # item_count deliberately stored as text to break the declared schema.
+    bad = table.set_column(
+        table.schema.get_field_index("item_count"), "item_count",
+        pa.array([str(v) for v in table.column("item_count").to_pylist()]),
+    )
+    pq.write_table(bad, f"{folder}/delivery_orders.parquet")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        jobs.load_raw_sources(spark, folder).collect()
