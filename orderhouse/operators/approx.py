@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators.ranking import row_number_within
+from orderhouse.sources.store import checkpoint_root
 
 _U53 = float(2**53)
 
@@ -55,13 +56,16 @@ def heavy_restaurants(clean: DataFrame, share: float = 0.01) -> DataFrame:
     One aggregation pass: every partition counts its rows per restaurant
     before the shuffle, so the hot restaurant arrives as one partial count
     per partition.  The counts are exact, which meets any error bound on the
-    estimate; the total is the sum of the per-restaurant counts, read back as
-    one number.
+    estimate.  The counts (one row per restaurant) are materialised once in
+    the checkpoint folder, so the orders are read once; their sum is read
+    back as one number.
     """
+    checkpoint_root(clean.sparkSession)
     counts = (
         clean.filter(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id")
         .agg(F.count(F.lit(1)).alias("est_orders"))
+        .checkpoint(eager=True)
     )
     total = counts.agg(F.sum("est_orders")).first()[0] or 0
     return counts.filter(F.col("est_orders") >= F.lit(share * total)).select(
