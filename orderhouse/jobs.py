@@ -308,21 +308,13 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the order extract, merge the correction
-    extract into silver, then refresh gold touching only changed keys.
-    Returns the refreshed customer dimension."""
+    """Build the warehouse from the order extract, then apply the correction
+    extract: silver and the fact are rewritten only in the order months it
+    touches, and each dimension only in the rows of changed keys.  Returns
+    the refreshed customer dimension."""
     wh = Warehouse(spark)
     warehouse.refresh(spark, data_dir, CFG, wh)
-    before = wh.snapshot("silver", "clean_orders")
-    extract = tables.order_updates(spark, data_dir)
-    merged = wh.publish_table(
-        updates.merge_updates(updates.with_base_stamp(before), extract, CFG),
-        "silver",
-        "clean_orders",
-        warehouse.MONTH_PARTITION,
-    )
-    ids = updates.touched_ids(extract, CFG)
-    return warehouse.refresh_gold_incrementally(wh, before, merged, CFG, ids)["dim_customer"]
+    return warehouse.apply_extract(wh, tables.order_updates(spark, data_dir), CFG)["dim_customer"]
 
 
 # -- streams -------------------------------------------------------------------------------------------

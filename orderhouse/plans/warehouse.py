@@ -70,11 +70,13 @@ MONTH_PARTITION = ["order_month"]
 
 
 def build_silver(wh: Warehouse, cfg: PipelineConfig) -> DataFrame:
+    """Publish silver clean orders.  The warehouse's silver also carries
+    ``extracted_at``, the stamp of the correction extract a row came from
+    (NULL for rows of the original order extract), so later corrections can
+    be upserted month by month."""
+    clean = silver.clean_orders(wh.table("bronze", "orders"), cfg)
     return wh.publish_table(
-        silver.clean_orders(wh.table("bronze", "orders"), cfg),
-        "silver",
-        "clean_orders",
-        partition_by=MONTH_PARTITION,
+        updates.with_base_stamp(clean), "silver", "clean_orders", partition_by=MONTH_PARTITION
     )
 
 
@@ -180,6 +182,49 @@ def reconciliation(
     )
 
 
+def apply_extract(
+    wh: Warehouse, extract: DataFrame, cfg: PipelineConfig = PipelineConfig()
+) -> dict[str, DataFrame]:
+    """Apply a correction extract to the published warehouse: upsert silver
+    and bring gold up to date, rewriting only what the extract can change.
+
+    Silver and the fact are rewritten only in the order months the extract
+    touches; each dimension only in the rows of keys whose orders changed.
+    Inputs are pinned snapshots, so the result equals a full rebuild over
+    the merged silver, and running the same extract again changes nothing.
+    """
+    before = wh.snapshot("silver", "clean_orders")
+    merged_months, months = updates.merge_updates_by_month(before, extract, cfg)
+    wh.publish_partitions(merged_months, "silver", "clean_orders", "order_month", months)
+    merged = wh.snapshot("silver", "clean_orders")
+    ids = updates.touched_ids(extract, cfg)
+    added, removed = updates.changed_rows(before, merged, ids)
+    clean_merged = merged.select(*[c for c in before.columns if c != "extracted_at"])
+    old_fact = wh.snapshot("gold", "fct_delivery").filter(F.col("order_month").isin(months))
+    out = {
+        "fct_delivery": wh.publish_partitions(
+            updates.refresh_fact(old_fact, added, removed, cfg), "gold", "fct_delivery",
+            "order_month", months,
+        )
+    }
+    dims = {
+        "dim_rider": updates.refresh_dimension(
+            wh.snapshot("gold", "dim_rider"), wh.table("bronze", "riders"), clean_merged,
+            added, removed, "rider_id", gold.dim_rider, cfg,
+        ),
+        "dim_restaurant": updates.refresh_dimension(
+            wh.snapshot("gold", "dim_restaurant"), wh.table("bronze", "restaurants"), clean_merged,
+            added, removed, "restaurant_id", gold.dim_restaurant, cfg,
+        ),
+        "dim_customer": updates.refresh_dimension(
+            wh.snapshot("gold", "dim_customer"), wh.table("bronze", "customers"), clean_merged,
+            added, removed, "customer_id", gold.dim_customer, cfg,
+        ),
+    }
+    out.update({name: wh.publish_table(df, "gold", name) for name, df in dims.items()})
+    return out
+
+
 def refresh_gold_incrementally(
     wh: Warehouse,
     before: DataFrame,

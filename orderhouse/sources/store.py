@@ -14,7 +14,9 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "orderhouse.warehouse.dir"
 
@@ -63,7 +65,13 @@ class Warehouse:
 
     def new_version_path(self, layer: str, name: str) -> str:
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{layer}/{name}/{version}"
+        return f"{self.table_root(layer, name)}/version={version}"
+
+    def table_root(self, layer: str, name: str) -> str:
+        """The folder holding every version of a table.  Versions are named
+        ``version=...`` so that folders of several versions read together
+        still yield their partition columns."""
+        return f"{self.root}/{layer}/{name}"
 
     def publish_table(
         self,
@@ -141,9 +149,70 @@ class Warehouse:
 
     def snapshot(self, layer: str, name: str) -> DataFrame:
         """The current version of a table, pinned: it keeps reading the same
-        version folder after the table is published again."""
-        columns = self.table(layer, name).columns
-        return self.spark.read.parquet(self.location(layer, name)).select(*columns)
+        folders after the table, or some of its partitions, are published
+        again."""
+        table = self.table(layer, name)
+        part_cols = self.partition_columns(layer, name)
+        if not part_cols:
+            return self.spark.read.parquet(self.location(layer, name)).select(*table.columns)
+        locations = list(self.partition_locations(layer, name).values())
+        if not locations:
+            return table.limit(0)
+        folders = (
+            self.spark.read.option("basePath", self.table_root(layer, name))
+            .parquet(*locations)
+        )
+        return folders.select(
+            *[F.col(c).cast(table.schema[c].dataType).alias(c) for c in table.columns]
+        )
+
+    def partition_columns(self, layer: str, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{layer}.{name}") if c.isPartition]
+
+    def partition_locations(self, layer: str, name: str) -> dict[str, str]:
+        """Partition value -> folder, one entry per partition of a table
+        partitioned by one column (a count bounded by the partitioning)."""
+        q = self.qualified(layer, name)
+        out = {}
+        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {q}").collect():
+            col, value = spec.split("=", 1)
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q} PARTITION ({col}='{value}')").collect()
+            out[value] = next(r[1] for r in rows if r[0] == "Location")
+        return out
+
+    def publish_partitions(
+        self, df: DataFrame, layer: str, name: str, column: str, values: list[str]
+    ) -> DataFrame:
+        """Replace only the partitions ``column`` in ``values`` of a published
+        partitioned table with the rows of ``df`` (which holds rows of those
+        partitions only).
+
+        The rows are written to a fresh version folder first; then each listed
+        partition is pointed at its new folder, added, or dropped when it has
+        no rows left.  Every other partition keeps its folder untouched.  Each
+        partition switches atomically; a reader running during the switch may
+        see some listed partitions old and others new.
+        """
+        path = self.new_version_path(layer, name)
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        try:
+            written = {str(r[0]) for r in self.spark.read.parquet(path).select(column).distinct().collect()}
+        except AnalysisException:  # no rows at all
+            written = set()
+        q = self.qualified(layer, name)
+        existing = set(self.partition_locations(layer, name))
+        for value in values:
+            spec = f"{column}='{value}'"
+            if value in written:
+                loc = f"{path}/{column}={value}"
+                if value in existing:
+                    self.spark.sql(f"ALTER TABLE {q} PARTITION ({spec}) SET LOCATION '{loc}'")
+                else:
+                    self.spark.sql(f"ALTER TABLE {q} ADD PARTITION ({spec}) LOCATION '{loc}'")
+            elif value in existing:
+                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS PARTITION ({spec})")
+        self.spark.sql(f"REFRESH TABLE {q}")
+        return self.table(layer, name).select(*df.columns)
 
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()

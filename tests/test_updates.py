@@ -49,3 +49,25 @@ def test_incremental_refresh_equals_rebuild(spark, small_dir):
     fact = gold.fct_delivery(merged.drop("extracted_at"), CFG)
     published = wh.table("gold", "fct_delivery").select(*fact.columns)
     assert rows_of_spark(published) == rows_of_spark(fact)
+
+
+def test_apply_extract_rewrites_only_touched_months(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from orderhouse.plans import warehouse
+
+    wh = Warehouse(spark, root=f"{scratch}/wh-months")
+    warehouse.refresh(spark, small_dir, CFG, wh)
+    before = wh.partition_locations("silver", "clean_orders")
+    extract = tables.order_updates(spark, small_dir)
+    # Only the corrections of one month of order times.
+    one_month = extract.filter(F.month("order_datetime") == 3)
+    warehouse.apply_extract(wh, one_month, CFG)
+    after = wh.partition_locations("silver", "clean_orders")
+    moved = {m for m in after if after[m] != before.get(m)}
+    assert moved and len(moved) < len(before)
+    assert all(after[m] == loc for m, loc in before.items() if m not in moved)
+    first = {n: rows_of_spark(wh.snapshot("gold", n)) for n in warehouse.GOLD_TABLES}
+    warehouse.apply_extract(wh, one_month, CFG)
+    for n in warehouse.GOLD_TABLES:
+        assert rows_of_spark(wh.snapshot("gold", n)) == first[n], n
