@@ -98,3 +98,10 @@ def test_results_ignore_partitioning(spark, small_dir):
     a = gold.dim_customer(tables.customers(spark, small_dir), silver.clean_orders(orders.repartition(7), cfg))
     b = gold.dim_customer(tables.customers(spark, small_dir), silver.clean_orders(orders.repartition(2), cfg))
     assert rows_of_spark(a) == rows_of_spark(b)
+
+
+def test_top_k_limits_each_city_before_the_shuffle(spark, small_dir):
+    df = jobs.top_restaurants_per_city(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    before_shuffle = _plan(df).split("Exchange hashpartitioning(city")[1]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
