@@ -117,11 +117,16 @@ def mixture(scores: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
 
 
 def identify(
-    docs: DataFrame, model: dict, text: str = "text", penalty_per_word: float = 0.1
+    docs: DataFrame,
+    model: dict,
+    text: str = "text",
+    keep: list[str] | None = None,
+    penalty_per_word: float = 0.1,
 ) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (the proportion of that language),
-    ``proportions`` of all languages chosen, and ``fit``: log-likelihood per
-    byte.  The penalty of one more language is ``penalty_per_word`` times the
+    """The columns ``keep`` of ``docs`` (default: all) with ``lang_pred``,
+    ``score`` (the proportion of that language), ``proportions`` of all
+    languages chosen, and ``fit``: log-likelihood per byte.  Columns of these
+    names are replaced.  The penalty of one more language is ``penalty_per_word`` times the
     text's words plus the logarithm of their number.
     """
     names = model["names"]
@@ -131,7 +136,7 @@ def identify(
     def predict(batches):
         table = pickle.loads(shared.value)
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index("_text"))
+            column = batch.column(batch.num_columns - 1)
             known = pc.fill_null(pc.match_substring_regex(column, letters), False).to_pylist()
             rows = [(UNDETERMINED, 0.0, [], None)] * len(column)
             for chunk in wa.chunks(column) if names else ():
@@ -153,17 +158,18 @@ def identify(
                 pa.array([r[2] for r in rows], pa.map_(pa.string(), pa.float64())),
                 pa.array([r[3] for r in rows], pa.float64()),
             ]
-            kept_names = [n for n in batch.schema.names if n != "_text"]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "_text"] + new,
-                names=[*kept_names, "lang_pred", "score", "proportions", "fit"],
-            )
+            kept = batch.columns if with_text else batch.columns[:-1]
+            yield pa.RecordBatch.from_arrays([*kept, *new], names=names_out)
 
-    clash = {"lang_pred", "score", "proportions", "fit", "_text"}
-    rest = docs.select(*[c for c in docs.columns if c not in clash])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
-    given = docs.select(*rest.columns, F.col(text).alias("_text"))
-    return given.mapInArrow(predict, f"{schema}, {RESULT}")
+    new_names = ["lang_pred", "score", "proportions", "fit"]
+    columns = [c for c in keep or docs.columns if c not in new_names]
+    with_text = text in columns
+    rest = [c for c in columns if c != text]
+    given = docs.select(*[F.col(f"`{c}`") for c in rest], text)
+    fields = given.schema.fields if with_text else given.schema.fields[:-1]
+    names_out = [f.name for f in fields] + new_names
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in fields)
+    return given.mapInArrow(predict, schema + RESULT).select(*[F.col(f"`{c}`") for c in columns], *new_names)
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> F.Column:
@@ -176,7 +182,7 @@ def document_languages(spark, data_dir: str) -> DataFrame:
     out of four."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
     model = train(docs.where(~held_out()))
-    found = identify(docs.select("doc_id", "text"), model)
+    found = identify(docs, model, keep=["doc_id"])
     return found.select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "proportions"
     )
