@@ -32,6 +32,20 @@ def month_name(ts: Column) -> Column:
     return F.rpad(F.date_format(ts.cast("date"), "MMMM"), 9, " ")
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of a wall-clock time since the start of 1970, the same in
+    every session time zone and with no gap where clocks change."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
+def wall_hour(ts: Column) -> Column:
+    """The start of a wall-clock time's hour."""
+    past = F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
+    return (ts - past).cast("timestamp_ntz")
+
+
 def calendar_columns(ts_name: str = "order_datetime") -> dict[str, Column]:
     ts = F.col(ts_name)
     return {

@@ -14,7 +14,7 @@ from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
 from orderhouse.ml import models
 from orderhouse.operators import approx, cleaning, dedup, profiles, quality, synth
-from orderhouse.plans import gold, reports, silver, updates, warehouse
+from orderhouse.plans import deliveries, gold, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
 from orderhouse.sources.store import Warehouse
@@ -278,6 +278,29 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.refresh(spark, data_dir, CFG)
 
 
+def backfill_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = "2024-07-01 00:00:00",
+    cities: tuple[str, ...] = ("Manila", "Quezon City", "Cebu"),
+) -> DataFrame:
+    """Rebuild every layer as of an earlier clock, for the given cities, and
+    return the fact rows."""
+    wh = Warehouse(spark)
+    warehouse.refresh(spark, data_dir, PipelineConfig(as_of=as_of, cities=cities), wh)
+    return wh.table("gold", "fct_delivery").select(*_fact(spark, data_dir).columns)
+
+
+def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = spark.read.parquet(f"{data_dir}/delivery_trips.parquet")
+    return deliveries.punctuality(_fact(spark, data_dir), trips)
+
+
+def courier_shift_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    trips = spark.read.parquet(f"{data_dir}/delivery_trips.parquet")
+    return deliveries.shift_utilisation(spark.read.parquet(f"{data_dir}/rider_shifts.parquet"), trips)
+
+
 def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.reconciliation(spark, data_dir, CFG)
 

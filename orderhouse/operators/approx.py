@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderhouse.operators.ranking import row_number_within
 from orderhouse.sources.store import checkpoint_root
 
 _U53 = float(2**53)
@@ -74,26 +73,12 @@ def heavy_restaurants(clean: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_by_city(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded systematic sample of ``fraction`` of the clean orders of every
-    city.
-
-    Within each city the orders are put in a random order (a hash of the seed
-    and the order id) and every (1 / fraction)-th position is taken from a
-    random start (a hash of the seed and the city).  Each order is included
-    with probability exactly ``fraction``, no order appears twice, each city
-    contributes floor or ceil of ``fraction * n`` orders -- so small cities
-    are never over-sampled by chance -- and the same seed gives the same rows
-    on any partitioning.  Positions come from the skew-safe distributed row
-    numbering, so a large city is not sorted in a single task.
+    """A seeded sample of the clean orders of every city.
+
+    Each order is kept with probability ``fraction``, independently of all
+    others: if a hash of the seed and its id lies below it.  One pass without a
+    shuffle; the same seed gives the same rows on any partitioning.
     """
-    shuffled = clean.select(
-        "order_id", "city", "order_datetime", "grand_total",
-        uniform(seed, "order_id").alias("_u"),
-    )
-    ranked = row_number_within(
-        shuffled, "city", [F.col("_u").asc(), F.col("order_id").asc_nulls_first()]
+    return clean.where(uniform(seed, "order_id") < fraction).select(
+        "order_id", "city", "order_datetime", "grand_total"
     )
-    start = uniform(seed, F.lit("start"), F.col("city"))
-    k = F.col("rn").cast("bigint")
-    take = F.floor(k * F.lit(fraction) + start) > F.floor((k - 1) * F.lit(fraction) + start)
-    return ranked.filter(take).select("order_id", "city", "order_datetime", "grand_total")

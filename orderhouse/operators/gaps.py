@@ -13,15 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.functions.calendar import wall_micros
+
 
 def consecutive_gap_stats(
-    df: DataFrame, key: str, ts: str, bucket: str = "hour"
+    df: DataFrame, key: str, ts: str, bucket_us: int = 3_600_000_000
 ) -> DataFrame:
-    """Per key: ``n`` events, ``first_ts``, ``last_ts`` and ``max_gap_us``, the
-    largest difference in microseconds between consecutive events in time
+    """Per key: ``n`` events, ``first_us``, ``last_us`` (wall-clock microseconds
+    since the start of 1970) and ``max_gap_us``, the largest difference in microseconds between consecutive events in time
     order (NULL with fewer than two events)."""
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
-    ev = df.select(F.col(key), micros.alias("_t"), F.date_trunc(bucket, F.col(ts)).alias("_b"))
+    micros = wall_micros(F.col(ts))
+    ev = df.select(F.col(key), micros.alias("_t"), F.floor(micros / bucket_us).alias("_b"))
     inner = Window.partitionBy(key, "_b").orderBy("_t")
     ev = ev.withColumn("_gap", F.col("_t") - F.lag("_t").over(inner))
     per_bucket = ev.groupBy(key, "_b").agg(
@@ -43,7 +45,7 @@ def consecutive_gap_stats(
     return g.select(
         key,
         F.col("n").cast("bigint").alias("n"),
-        F.timestamp_micros("_first").alias("first_ts"),
-        F.timestamp_micros("_last").alias("last_ts"),
+        F.col("_first").alias("first_us"),
+        F.col("_last").alias("last_us"),
         "max_gap_us",
     )

@@ -234,7 +234,7 @@ def customer_order_gaps(fact: DataFrame) -> DataFrame:
     s = consecutive_gap_stats(
         fact.filter(F.col("customer_id").isNotNull()), "customer_id", "order_datetime"
     ).filter(F.col("n") >= 2)
-    span = "(unix_micros(last_ts) - unix_micros(first_ts))"
+    span = "(last_us - first_us)"
     return s.select(
         "customer_id",
         F.col("n").alias("orders"),

@@ -51,6 +51,16 @@ def load_raw_sources(spark: SparkSession, data_dir: str, wh: Warehouse | None =
     )
 
 
+def load_csv_seeds(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Load the four sources from ``<folder>/<table>.csv``, files or folders
+    with a header row, into raw tables; returns the raw orders."""
+    wh = wh or Warehouse(spark)
+    for name in RAW_TABLES:
+        stem, _ = tables.SOURCES[name]
+        wh.publish_table(tables.read_csv_source(spark, f"{folder}/{stem}.csv", name), "raw", name)
+    return wh.table("raw", "orders")
+
+
 def publish_bronze(wh: Warehouse) -> dict[str, DataFrame]:
     """Pass-through views over the raw tables."""
     return {
@@ -223,41 +233,3 @@ def apply_extract(
     }
     out.update({name: wh.publish_table(df, "gold", name) for name, df in dims.items()})
     return out
-
-
-def refresh_gold_incrementally(
-    wh: Warehouse,
-    before: DataFrame,
-    merged: DataFrame,
-    cfg: PipelineConfig,
-    ids: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    """Bring the published gold tables up to date with a merged silver table,
-    rebuilding only the rows of keys whose orders changed.  ``ids``, the
-    order ids the applied extract touched, limits the search for changes.
-
-    Every new version is written whole before the catalog points to it, and
-    the customer dimension goes last: a run stopped part-way and started again
-    from the same inputs ends with the same tables.
-    """
-    added, removed = updates.changed_rows(before, merged, ids)
-    clean_merged = merged.select(*[c for c in before.columns])
-    new = {
-        "fct_delivery": updates.refresh_fact(wh.snapshot("gold", "fct_delivery"), added, removed, cfg),
-        "dim_rider": updates.refresh_dimension(
-            wh.snapshot("gold", "dim_rider"), wh.table("bronze", "riders"), clean_merged,
-            added, removed, "rider_id", gold.dim_rider, cfg,
-        ),
-        "dim_restaurant": updates.refresh_dimension(
-            wh.snapshot("gold", "dim_restaurant"), wh.table("bronze", "restaurants"), clean_merged,
-            added, removed, "restaurant_id", gold.dim_restaurant, cfg,
-        ),
-        "dim_customer": updates.refresh_dimension(
-            wh.snapshot("gold", "dim_customer"), wh.table("bronze", "customers"), clean_merged,
-            added, removed, "customer_id", gold.dim_customer, cfg,
-        ),
-    }
-    return {
-        name: wh.publish_table(df, "gold", name, MONTH_PARTITION if name == "fct_delivery" else None)
-        for name, df in new.items()
-    }

@@ -49,6 +49,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header row."""
+    return spark.read.options(**_COMMON).option("multiLine", "true").csv(path).columns
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a declared schema;
     a malformed value fails the read."""

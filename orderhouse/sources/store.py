@@ -197,7 +197,9 @@ class Warehouse:
         df.write.mode("errorifexists").partitionBy(column).parquet(path)
         try:
             written = {str(r[0]) for r in self.spark.read.parquet(path).select(column).distinct().collect()}
-        except AnalysisException:  # no rows at all
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # else no rows at all
+                raise
             written = set()
         q = self.qualified(layer, name)
         existing = set(self.partition_locations(layer, name))

@@ -4,6 +4,8 @@ schemas.  A value that does not fit its declared type fails the read."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderhouse import schemas
 from orderhouse.sources import csv_io
@@ -18,15 +20,25 @@ SOURCES = {
 }
 
 
+def require_columns(found: list[str], schema: StructType, path: str) -> None:
+    """Fail if a declared column is not among those found."""
+    missing = [name for name in schema.names if name not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def source_path(data_dir: str, source: str) -> str:
     stem, _ = SOURCES[source]
     return f"{data_dir.rstrip('/')}/{stem}.parquet"
 
 
 def read_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """Read one source Parquet file with its declared schema."""
+    """Read one source Parquet table with its declared schema.  A missing or
+    renamed column fails the read instead of giving NULLs."""
     _, schema = SOURCES[source]
-    return spark.read.schema(schema).parquet(source_path(data_dir, source))
+    path = source_path(data_dir, source)
+    require_columns(spark.read.parquet(path).columns, schema, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +64,13 @@ def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_source(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Read a CSV seed with a header against the source's declared schema.
 
-    Malformed values fail the read; an empty cell is NULL and a quoted empty
-    string stays empty (see ``orderhouse.sources.csv_io``).
+    Columns are found by their header names, in any order.  A missing column
+    or a malformed value fails the read; an empty cell, quoted or not, is NULL.
     """
     _, schema = SOURCES[source]
-    return csv_io.read_csv(spark, path, schema)
+    header = csv_io.read_header(spark, path)
+    require_columns(header, schema, path)
+    in_file = StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in header])
+    rows = csv_io.read_csv(spark, path, in_file)
+    text = {f.name for f in schema if f.dataType == StringType()}
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in schema.names])

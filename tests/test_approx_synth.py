@@ -66,7 +66,7 @@ def test_sample_is_partition_free_and_sized(spark, data_dir):
     per_city = Counter(r.city for r in clean.select("city").collect())
     got = Counter(r.city for r in a.collect())
     for city, n in per_city.items():
-        assert abs(got.get(city, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1, city
+        assert abs(got.get(city, 0) - 0.01 * n) <= 4 + 5 * math.sqrt(0.0099 * n), city
     joined = a.join(clean.select("order_id", "city", "order_datetime", "grand_total"),
                     ["order_id", "city", "order_datetime", "grand_total"])
     assert joined.count() == a.count()

@@ -78,7 +78,10 @@ def test_csv_seeds_load_with_declared_schema(spark, small_dir, scratch):
         path = f"{scratch}/seed_{source}"
         csv_io.write_csv(df, path)
         back = tables.read_csv_source(spark, path, source)
-        assert rows_of_spark(back) == rows_of_spark(df), source
+        # An empty cell, quoted or not, is NULL.
+        text = {c for c, kind in df.dtypes if kind == "string"}
+        given = df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in df.columns])
+        assert rows_of_spark(back) == rows_of_spark(given), source
 
 
 def test_malformed_csv_seed_fails(spark, scratch):
@@ -86,11 +89,13 @@ def test_malformed_csv_seed_fails(spark, scratch):
     from py4j.protocol import Py4JJavaError
     from pyspark.errors import PySparkException
 
+    from orderhouse.schemas import ORDER_COLUMNS
+
     path = f"{scratch}/bad_seed"
     spark.createDataFrame(
         [("ORD000001", "2024-01-01 10:00:00.000000", "C1", "R1", "T1", "Cebu", "Korean", "two",
           "10.0000", "29.0000", "Maya", "Delivered", "4.0")],
-        ",".join(f"c{i} string" for i in range(13)),
+        ",".join(f"{name} string" for name in ORDER_COLUMNS),
     ).write.option("header", True).csv(path)
     with pytest.raises((PySparkException, Py4JJavaError)):
         tables.read_csv_source(spark, path, "orders").collect()
@@ -113,6 +118,7 @@ def test_refresh_after_a_stop_ends_with_the_same_tables(spark, small_dir, scratc
 
 
 def test_raw_load_fails_on_a_mistyped_source(spark, small_dir, scratch):
+    import os
     import shutil
 
     import pyarrow as pa
@@ -122,7 +128,9 @@ def test_raw_load_fails_on_a_mistyped_source(spark, small_dir, scratch):
     from pyspark.errors import PySparkException
 
     folder = f"{scratch}/mistyped"
-    shutil.copytree(small_dir, folder, ignore=shutil.ignore_patterns("delivery_orders.parquet"))
+    os.makedirs(folder)
+    for name in ("delivery_customers", "delivery_riders", "delivery_restaurants"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
     table = pq.read_table(f"{small_dir}/delivery_orders.parquet")
     # item_count deliberately stored as text to break the declared schema.
     bad = table.set_column(
