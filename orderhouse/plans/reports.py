@@ -14,6 +14,7 @@ from orderhouse.config import PipelineConfig, as_of_date
 from orderhouse.functions.exact import mean_half_up, pct_half_up, ratio_half_up
 from orderhouse.operators.gaps import consecutive_gap_stats
 from orderhouse.operators.ranking import strictly_smaller_count
+from orderhouse.sources.store import checkpoint_root
 
 
 def _true_count(flag: str):
@@ -328,6 +329,9 @@ def customer_rfm_scores(fact: DataFrame, cfg: PipelineConfig = PipelineConfig())
             F.col("_monetary").cast("decimal(28,2)").alias("monetary"),
         )
     )
+    # One row per customer, read by each of the three rankings and the count.
+    checkpoint_root(fact.sparkSession)
+    base = base.checkpoint()
     # "Worse" is larger recency, smaller frequency, smaller monetary value.
     scored = strictly_smaller_count(base, F.col("recency_days") * -1, "_b_r")
     scored = strictly_smaller_count(scored, F.col("frequency"), "_b_f")
@@ -418,10 +422,14 @@ def rider_base_city_share(fact: DataFrame, riders: DataFrame) -> DataFrame:
         .agg(F.min("city").alias("base_city"))
     )
     same = F.upper(F.trim(F.col("city"))) == F.upper(F.trim(F.col("base_city")))
+    per_city = fact.groupBy("rider_id", "city").agg(F.count(F.lit(1)).alias("_n"))
     home = (
-        fact.join(base, "rider_id")
+        per_city.join(base, "rider_id")
         .groupBy("rider_id", "base_city")
-        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(same).alias("base_city_orders"))
+        .agg(
+            F.sum("_n").alias("orders"),
+            F.coalesce(F.sum(F.when(same, F.col("_n"))), F.lit(0)).cast("bigint").alias("base_city_orders"),
+        )
     )
     return home.select(
         "rider_id",

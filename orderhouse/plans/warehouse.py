@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from orderhouse.config import PipelineConfig
 from orderhouse.operators.quality import rejected_orders
 from orderhouse.plans import gold, silver, updates
+from orderhouse.schemas import CLEAN_ORDER_COLUMNS
 from orderhouse.sources import tables
-from orderhouse.sources.store import Warehouse
+from orderhouse.sources.store import Warehouse, checkpoint_root
 
 RAW_TABLES = ("orders", "customers", "riders", "restaurants")
 GOLD_TABLES = ("fct_delivery", "dim_customer", "dim_rider", "dim_restaurant")
@@ -77,6 +78,8 @@ def bronze_views(spark: SparkSession, data_dir: str, wh: Warehouse | None = None
 
 # Silver and the fact are stored one folder per order month.
 MONTH_PARTITION = ["order_month"]
+# The view of the silver version that the gold tables were last built from.
+BUILT_FROM = "source_orders"
 
 
 def build_silver(wh: Warehouse, cfg: PipelineConfig) -> DataFrame:
@@ -97,10 +100,18 @@ def build_gold(wh: Warehouse, clean: DataFrame, cfg: PipelineConfig) -> dict[str
         "dim_rider": gold.dim_rider(wh.table("bronze", "riders"), clean, cfg),
         "dim_restaurant": gold.dim_restaurant(wh.table("bronze", "restaurants"), clean, cfg),
     }
-    return {
+    published = {
         name: wh.publish_table(df, "gold", name, MONTH_PARTITION if name == "fct_delivery" else None)
         for name, df in built.items()
     }
+    note_source(wh)
+    return published
+
+
+def note_source(wh: Warehouse) -> None:
+    """Record, as a view, which version of silver all of gold is built from."""
+    version = wh.version("silver", "clean_orders")
+    wh.publish_view("gold", BUILT_FROM, f"SELECT * FROM {version}", version)
 
 
 def refresh(
@@ -202,15 +213,29 @@ def apply_extract(
     touches; each dimension only in the rows of keys whose orders changed.
     Inputs are pinned snapshots, so the result equals a full rebuild over
     the merged silver, and running the same extract again changes nothing.
+
+    Changes are measured against the silver that gold was last built from.
+    If a run stopped after publishing silver, or silver was published
+    otherwise, the next run brings gold up to date with all of it.
     """
-    before = wh.snapshot("silver", "clean_orders")
-    merged_months, months = updates.merge_updates_by_month(before, extract, cfg)
+    in_step = wh.version("gold", BUILT_FROM) == wh.version("silver", "clean_orders")
+    ids = updates.touched_ids(extract, cfg) if in_step else None
+    current = wh.snapshot("silver", "clean_orders")
+    merged_months, months = updates.merge_updates_by_month(current, extract, cfg)
     wh.publish_partitions(merged_months, "silver", "clean_orders", "order_month", months)
     merged = wh.snapshot("silver", "clean_orders")
-    ids = updates.touched_ids(extract, cfg)
-    added, removed = updates.changed_rows(before, merged, ids)
-    clean_merged = merged.select(*[c for c in before.columns if c != "extracted_at"])
-    old_fact = wh.snapshot("gold", "fct_delivery").filter(F.col("order_month").isin(months))
+    before = wh.snapshot("gold", BUILT_FROM)
+    old = wh.partition_locations(wh.version("gold", BUILT_FROM))
+    new = wh.partition_locations(wh.version("silver", "clean_orders"))
+    months = sorted(m for m in old.keys() | new.keys() if old.get(m) != new.get(m))
+    in_months = F.col("order_month").isin(months)
+    checkpoint_root(wh.spark)
+    added, removed = (
+        rows.checkpoint()
+        for rows in updates.changed_rows(before.where(in_months), merged.where(in_months), ids)
+    )
+    clean_merged = merged.select(*CLEAN_ORDER_COLUMNS)
+    old_fact = wh.snapshot("gold", "fct_delivery").where(in_months)
     out = {
         "fct_delivery": wh.publish_partitions(
             updates.refresh_fact(old_fact, added, removed, cfg), "gold", "fct_delivery",
@@ -232,4 +257,5 @@ def apply_extract(
         ),
     }
     out.update({name: wh.publish_table(df, "gold", name) for name, df in dims.items()})
+    note_source(wh)
     return out

@@ -4,7 +4,8 @@ The jobs run on any session; these are the settings worth setting on a
 large cluster.  Adaptive execution coalesces small shuffle partitions,
 splits skewed join partitions and switches joins to broadcast when a side
 turns out small at run time; the shuffle partition count should be sized so
-a partition holds a few hundred MB at the largest stage.
+a partition holds a few hundred MB at the largest stage.  Spark removes
+checkpoints once no DataFrame refers to them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ RECOMMENDED = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

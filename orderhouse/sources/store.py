@@ -2,11 +2,14 @@
 
 A table is written whole to a fresh version folder under the warehouse root
 and only then pointed to by the catalog (``CREATE TABLE ... LOCATION`` the
-first time, ``ALTER TABLE ... SET LOCATION`` afterwards).  A reader therefore
-sees the previous version or the new one, never a half-written folder, and a
-job stopped mid-write leaves only an unreferenced folder behind; running it
-again publishes a complete version.  Layers (raw, bronze, silver, gold) are
-catalog databases.
+first time, ``ALTER TABLE ... SET LOCATION`` afterwards).  A partitioned table
+is registered with all its partitions under a name of its own version, and the
+public name is a view that one catalog change turns to it.  A reader therefore
+sees the previous version or the new one, never a half-written folder or a mix
+of partitions, and a job stopped mid-write leaves only an unreferenced folder
+behind; running it again publishes a complete version.  Layers (raw, bronze,
+silver, gold) are catalog databases.  Old versions stay until the storage's
+own retention removes them.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "orderhouse.warehouse.dir"
+VERSION = "orderhouse.version"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -50,6 +54,10 @@ def _quote(name: str) -> str:
     return f"`{name}`"
 
 
+def _columns(df: DataFrame) -> str:
+    return ", ".join(_quote(c) for c in df.columns)
+
+
 class Warehouse:
     """Catalog-backed layers of published tables and views."""
 
@@ -68,9 +76,7 @@ class Warehouse:
         return f"{self.table_root(layer, name)}/version={version}"
 
     def table_root(self, layer: str, name: str) -> str:
-        """The folder holding every version of a table.  Versions are named
-        ``version=...`` so that folders of several versions read together
-        still yield their partition columns."""
+        """The folder holding every version of a table."""
         return f"{self.root}/{layer}/{name}"
 
     def publish_table(
@@ -83,21 +89,37 @@ class Warehouse:
         """Replace ``layer.name`` whole with ``df`` and return the published
         table, columns in ``df``'s order.
 
-        With ``partition_by`` each task writes its rows straight into one
-        folder per partition value (no extra shuffle), and readers that filter
-        on those columns skip the other folders.
+        With ``partition_by`` rows are dealt by those columns first, so each
+        partition gets few files (a large one is split further), and readers
+        that filter on those columns skip the other folders.
         """
         path = self.new_version_path(layer, name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self.point_to(layer, name, path, partitioned=bool(partition_by), schema=df.schema)
-        return self.table(layer, name).select(*df.columns)
-
-    def point_to(
-        self, layer: str, name: str, path: str, partitioned: bool = False, schema=None
-    ) -> None:
+        if not partition_by:
+            df.write.mode("errorifexists").parquet(path)
+            self.point_to(layer, name, path, df.schema)
+            return self.table(layer, name).select(*df.columns)
+        self._write_partitions(df, path, partition_by)
+        version = self._register_version(layer, name, path, df.schema, partition_by)
+        self.spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+        return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version)
+
+    def _write_partitions(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
+        dealt = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        dealt.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+    def _register_version(
+        self, layer: str, name: str, path: str, schema: StructType, partition_by: list[str]
+    ) -> str:
+        """Create the catalog entry of one version of a partitioned table, as
+        yet without partitions; returns its qualified name."""
+        self.ensure_layer(layer)
+        version = self.qualified(layer, f"{name}__{uuid.uuid4().hex}")
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+        by = ", ".join(_quote(c) for c in partition_by)
+        self.spark.sql(f"CREATE TABLE {version} ({columns}) USING parquet PARTITIONED BY ({by}) LOCATION '{path}'")
+        return version
+
+    def point_to(self, layer: str, name: str, path: str, schema: StructType) -> None:
         """Make the catalog entry of ``layer.name`` refer to a written folder.
 
         The entry is moved in place when the columns are unchanged and
@@ -106,26 +128,22 @@ class Warehouse:
         """
         self.ensure_layer(layer)
         q = self.qualified(layer, name)
-        exists = self.spark.catalog.tableExists(f"{layer}.{name}")
+        exists = self.exists(layer, name)
         if exists and self._is_view(layer, name):
             self.spark.sql(f"DROP VIEW {q}")
             exists = False
-        if exists and schema is not None:
+        if exists:
             current = self.spark.table(f"{layer}.{name}").schema
             if sorted((f.name, f.dataType.simpleString()) for f in current) != sorted(
                 (f.name, f.dataType.simpleString()) for f in schema
             ):
                 self.spark.sql(f"DROP TABLE {q}")
                 exists = False
-        if exists and not partitioned:
+        if exists:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {q}")
-            return
-        if exists:
-            self.spark.sql(f"DROP TABLE {q}")
-        self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {q} RECOVER PARTITIONS")
+        else:
+            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
 
     def _is_view(self, layer: str, name: str) -> bool:
         for t in self.spark.catalog.listTables(layer):
@@ -133,50 +151,43 @@ class Warehouse:
                 return t.tableType == "VIEW"
         return False
 
-    def publish_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Publish a persistent view ``layer.name`` defined by ``query``."""
+    def publish_view(self, layer: str, name: str, query: str, version: str = "") -> DataFrame:
+        """Publish a persistent view ``layer.name`` defined by ``query``; with
+        ``version``, the view of that version of a partitioned table."""
         self.ensure_layer(layer)
         q = self.qualified(layer, name)
-        if self.spark.catalog.tableExists(f"{layer}.{name}") and not self._is_view(layer, name):
+        if self.exists(layer, name) and not self._is_view(layer, name):
             self.spark.sql(f"DROP TABLE {q}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {q} AS {query}")
+        noted = f"TBLPROPERTIES ('{VERSION}' = '{version}')" if version else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {q} {noted} AS {query}")
         return self.spark.table(f"{layer}.{name}")
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """The table as the catalog names it; a later publish changes what a
-        partitioned table's DataFrame reads."""
+        """The table as the catalog names it."""
         return self.spark.table(f"{layer}.{name}")
 
+    def version(self, layer: str, name: str) -> str | None:
+        """The qualified name of a partitioned table's current version; None
+        for other tables and views."""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect()
+        return next((r["value"] for r in rows if r["key"] == VERSION), None)
+
     def snapshot(self, layer: str, name: str) -> DataFrame:
         """The current version of a table, pinned: it keeps reading the same
         folders after the table, or some of its partitions, are published
         again."""
         table = self.table(layer, name)
-        part_cols = self.partition_columns(layer, name)
-        if not part_cols:
-            return self.spark.read.parquet(self.location(layer, name)).select(*table.columns)
-        locations = list(self.partition_locations(layer, name).values())
-        if not locations:
-            return table.limit(0)
-        folders = (
-            self.spark.read.option("basePath", self.table_root(layer, name))
-            .parquet(*locations)
-        )
-        return folders.select(
-            *[F.col(c).cast(table.schema[c].dataType).alias(c) for c in table.columns]
-        )
-
-    def partition_columns(self, layer: str, name: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(f"{layer}.{name}") if c.isPartition]
+        version = self.version(layer, name)
+        pinned = self.spark.table(version) if version else self.spark.read.parquet(self.location(layer, name))
+        return pinned.select(*table.columns)
 
-    def partition_locations(self, layer: str, name: str) -> dict[str, str]:
-        """Partition value -> folder, one entry per partition of a table
+    def partition_locations(self, version: str) -> dict[str, str]:
+        """Partition value -> folder, one entry per partition of a version
         partitioned by one column (a count bounded by the partitioning)."""
-        q = self.qualified(layer, name)
         out = {}
-        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {q}").collect():
+        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {version}").collect():
             col, value = spec.split("=", 1)
-            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {q} PARTITION ({col}='{value}')").collect()
+            rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {version} PARTITION ({col}='{value}')").collect()
             out[value] = next(r[1] for r in rows if r[0] == "Location")
         return out
 
@@ -187,34 +198,24 @@ class Warehouse:
         partitioned table with the rows of ``df`` (which holds rows of those
         partitions only).
 
-        The rows are written to a fresh version folder first; then each listed
-        partition is pointed at its new folder, added, or dropped when it has
-        no rows left.  Every other partition keeps its folder untouched.  Each
-        partition switches atomically; a reader running during the switch may
-        see some listed partitions old and others new.
+        Only those rows are written.  The new version takes their folders and
+        the current version's folders of every other partition; a listed
+        partition without rows is left out.  All change for readers at once.
         """
         path = self.new_version_path(layer, name)
-        df.write.mode("errorifexists").partitionBy(column).parquet(path)
-        try:
-            written = {str(r[0]) for r in self.spark.read.parquet(path).select(column).distinct().collect()}
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # else no rows at all
-                raise
-            written = set()
-        q = self.qualified(layer, name)
-        existing = set(self.partition_locations(layer, name))
-        for value in values:
-            spec = f"{column}='{value}'"
-            if value in written:
-                loc = f"{path}/{column}={value}"
-                if value in existing:
-                    self.spark.sql(f"ALTER TABLE {q} PARTITION ({spec}) SET LOCATION '{loc}'")
-                else:
-                    self.spark.sql(f"ALTER TABLE {q} ADD PARTITION ({spec}) LOCATION '{loc}'")
-            elif value in existing:
-                self.spark.sql(f"ALTER TABLE {q} DROP IF EXISTS PARTITION ({spec})")
-        self.spark.sql(f"REFRESH TABLE {q}")
-        return self.table(layer, name).select(*df.columns)
+        self._write_partitions(df, path, [column])
+        current = self.version(layer, name)
+        schema = self.spark.table(current).schema
+        version = self._register_version(layer, name, path, schema, [column])
+        self.spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
+        kept = "".join(
+            f" PARTITION ({column}='{value}') LOCATION '{folder}'"
+            for value, folder in self.partition_locations(current).items()
+            if value not in values
+        )
+        if kept:
+            self.spark.sql(f"ALTER TABLE {version} ADD{kept}")
+        return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version)
 
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
