@@ -9,9 +9,10 @@ written last, belong to the archive.
 
 Pages with equal payloads of at least ``REVISIT_BYTES`` are stored once, as the
 response with the largest page id; the others are revisit records that refer to
-it.  A NULL payload counts as empty, a NULL url becomes ``urn:page:<id>``.  Page
-ids are unique and not NULL; an empty table gives an archive without files;
-other columns are not written.
+it.  A NULL payload counts as empty, a NULL url becomes ``urn:page:<id>``.
+Repeated rows and ids are written as often as they occur.  Pages without an id
+are responses, named by url and payload.  An empty table gives an archive
+without files; other columns are not written.
 """
 
 from __future__ import annotations
@@ -43,19 +44,23 @@ def _record_id(page_id: int) -> str:
     return f"<urn:uuid:{uuid.UUID(int=(RECORD_SPACE << 64) | (page_id & (2**64 - 1)))}>"
 
 
-def _page_id(record_id: str) -> int:
-    value = uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int & (2**64 - 1)
-    return value - (value >> 63 << 64)
+def _page_id(record_id: str) -> int | None:
+    space, value = divmod(uuid.UUID(record_id.strip("<>").removeprefix("urn:uuid:")).int, 2**64)
+    return value - (value >> 63 << 64) if space == RECORD_SPACE else None
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def _record(page_id: int | None, url: str | None, payload: bytes, sha1: bytes, refers_to: int | None, date: str) -> bytes:
+    digest = "sha1:" + base64.b32encode(sha1).decode()
+    if page_id is None:
+        record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {digest}')}>"
+    else:
+        record_id = _record_id(page_id)
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     headers = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: {_record_id(page_id)}",
+        f"WARC-Record-ID: {record_id}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~') if url else f'urn:page:{page_id}'}",
         f"WARC-Payload-Digest: {digest}",
@@ -106,6 +111,7 @@ def _shards(pages: DataFrame, shard_bytes: int):
         return F.lit(0), 1
     width = (high - low) // SIZE_BUCKETS + 1
     bucket = F.floor((F.col("page_id") - low) / width).cast("int")
+    bucket = F.coalesce(bucket, F.lit(0))
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
     sizes = dict(pages.groupBy(bucket.alias("bucket")).agg(F.sum(size)).collect())
     shard, filled, places = 0, 0, []
@@ -128,7 +134,7 @@ def write_archive(
     able to reach, and return the manifest: a row per file."""
     checkpoint_root(pages.sparkSession)
     pages = pages.select("page_id", "url", "html")
-    large = pages.where(F.octet_length("html") >= REVISIT_BYTES)
+    large = pages.where((F.octet_length("html") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
     digests = large.select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest"))
     stored = (
         digests.groupBy("digest")
@@ -137,25 +143,28 @@ def write_archive(
         .select("digest", "refers_to")
         .checkpoint()
     )
-    revisits = digests.join(stored, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = digests.join(stored, "digest").where("page_id <> refers_to").select("page_id", "refers_to", "digest")
     shard, count = _shards(pages, shard_bytes)
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches):
-        files, refers = None, (None, None)
+        files, page, refers = None, None, {}
         for batch in batches:
             done = []
             for row in batch.to_pylist():
+                if row["page_id"] != page:
+                    page, refers = row["page_id"], {}
                 if row["refers_to"] is not None:  # comes before its page
-                    refers = (row["page_id"], row["refers_to"])
+                    refers[row["digest"]] = row["refers_to"]
                     continue
                 if files is None or files.shard != row["shard"]:
                     done.append(files.close() if files else None)
                     files = _RollingFiles(folder, row["shard"], file_bytes)
-                known = refers[1] if refers[0] == row["page_id"] else None
                 payload = (row["html"] or "").encode()
-                done.append(files.add(row["page_id"], _record(row["page_id"], row["url"], payload, known, date)))
+                sha1 = hashlib.sha1(payload)
+                known = refers.get(sha1.hexdigest())
+                done.append(files.add(page, _record(page, row["url"], payload, sha1.digest(), known, date)))
             yield from entries(done)
         yield from entries([files.close() if files else None])
 
@@ -164,7 +173,7 @@ def write_archive(
         if done:
             yield pa.RecordBatch.from_pylist(done)
 
-    rows = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
+    rows = pages.unionByName(revisits, allowMissingColumns=True)
     placed = rows.withColumn("shard", shard).repartitionById(count, F.col("shard"))
     ordered = placed.sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last())
     ordered.mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")

@@ -8,6 +8,8 @@ import math
 import random
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from orderhouse.llm import quote_threads, similar_sets, term_search, warc_archive
 
@@ -90,6 +92,19 @@ def test_archives_are_repeatable_and_read_back(spark, scratch):
     assert warc_archive.read_archive(spark, f"{scratch}/archive-empty").count() == 0
 
 
+def test_archives_keep_repeated_and_missing_ids(spark, scratch):
+    first, second = "a" * 1500, "b" * 1500
+    rows = [(1, "u", first), (1, "u", first), (1, "v", second), (2, "w", first), (None, "x", first), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("digest", F.lit("other"))
+    folder = f"{scratch}/archive-odd"
+    warc_archive.write_archive(pages, folder)
+    found = sorted(map(str, (tuple(r) for r in warc_archive.read_archive(spark, folder).collect())))
+    one, two, none = (hashlib.sha1(x.encode()).hexdigest() for x in (first, second, ""))
+    expected = [(1, 1500, one, "revisit", 2)] * 2 + [(1, 1500, two, "response", None), (2, 1500, one, "response", None)]
+    expected += [(None, 1500, one, "response", None), (None, 0, none, "response", None)]
+    assert found == sorted(map(str, expected))
+
+
 def test_threads_follow_quotes(spark):
     rows = [
         (1, "Shall we meet on Monday?\nBring the plans."),
