@@ -14,10 +14,10 @@ from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
 from orderhouse.ml import models
 from orderhouse.operators import approx, cleaning, dedup, profiles, quality, synth
-from orderhouse.plans import deliveries, gold, reports, silver, updates, warehouse
+from orderhouse.plans import deliveries, gold, marts, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
-from orderhouse.sources.store import Warehouse
+from orderhouse.sources.store import Warehouse, checkpoint_root
 from orderhouse.streaming import order_streams
 
 CFG = PipelineConfig()
@@ -230,6 +230,37 @@ def lapsed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lapsed_customers(_dim_customer(spark, data_dir), CFG)
 
 
+# -- analysts' tables ---------------------------------------------------------------------
+
+def order_wide_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact with its customers', riders' and restaurants' names and
+    tiers as ``gold.order_wide_mart``.  The clean orders are stored once and
+    read by the fact and the three dimensions."""
+    checkpoint_root(spark)
+    clean = _clean(spark, data_dir).checkpoint()
+    wide = marts.order_wide_mart(
+        gold.fct_delivery(clean, CFG),
+        gold.dim_customer(tables.customers(spark, data_dir), clean, CFG),
+        gold.dim_rider(tables.riders(spark, data_dir), clean, CFG),
+        gold.dim_restaurant(tables.restaurants(spark, data_dir), clean, CFG),
+    )
+    return Warehouse(spark).publish_table(wide, "gold", "order_wide_mart")
+
+
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish customers' segments over time as ``gold.customer_segment_history``."""
+    history = marts.customer_segment_history(_clean(spark, data_dir), CFG)
+    return Warehouse(spark).publish_table(history, "gold", "customer_segment_history")
+
+
+def restaurant_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.restaurant_repeat_rate(_fact(spark, data_dir))
+
+
+def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.linked_customer_accounts(tables.customers(spark, data_dir))
+
+
 # -- data quality -------------------------------------------------------------------------
 
 def fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from orderhouse import jobs
 from orderhouse.operators import dedup_sql, quality_sql
-from orderhouse.plans import gold_sql, reports_sql, silver_sql, updates_sql
+from orderhouse.plans import gold_sql, marts_sql, reports_sql, silver_sql, updates_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     ("merge_order_updates", jobs.merge_order_updates, updates_sql.MERGE_ORDER_UPDATES_SQL),
     ("customer_rfm_scores", jobs.customer_rfm_scores, reports_sql.CUSTOMER_RFM_SCORES_SQL),
     ("customer_order_gaps", jobs.customer_order_gaps, reports_sql.CUSTOMER_ORDER_GAPS_SQL),
+    ("order_wide_mart", jobs.order_wide_mart, marts_sql.ORDER_WIDE_MART_SQL),
+    ("customer_segment_history", jobs.customer_segment_history, marts_sql.CUSTOMER_SEGMENT_HISTORY_SQL),
+    ("linked_customer_accounts", jobs.linked_customer_accounts, marts_sql.LINKED_CUSTOMER_ACCOUNTS_SQL),
 ]
 
 

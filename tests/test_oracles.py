@@ -7,7 +7,7 @@ import pytest
 
 from orderhouse import jobs
 from orderhouse.operators import cleaning_sql, dedup_sql
-from orderhouse.plans import gold_sql, reports_sql, silver_sql
+from orderhouse.plans import gold_sql, marts_sql, reports_sql, silver_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -53,6 +53,10 @@ CASES = [
     ("cancellation_hotspots", jobs.cancellation_hotspots, reports_sql.CANCELLATION_HOTSPOTS_SQL),
     ("lapsed_customers", jobs.lapsed_customers, reports_sql.LAPSED_CUSTOMERS_SQL),
     ("rider_base_city_share", jobs.rider_base_city_share, reports_sql.RIDER_BASE_CITY_SHARE_SQL),
+    ("order_wide_mart", jobs.order_wide_mart, marts_sql.ORDER_WIDE_MART_SQL),
+    ("customer_segment_history", jobs.customer_segment_history, marts_sql.CUSTOMER_SEGMENT_HISTORY_SQL),
+    ("restaurant_repeat_rate", jobs.restaurant_repeat_rate, marts_sql.RESTAURANT_REPEAT_RATE_SQL),
+    ("linked_customer_accounts", jobs.linked_customer_accounts, marts_sql.LINKED_CUSTOMER_ACCOUNTS_SQL),
 ]
 
 
