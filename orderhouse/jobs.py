@@ -374,11 +374,15 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streams -------------------------------------------------------------------------------------------
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_streams.clean_orders_stream(spark, data_dir, CFG)
+    """Bring ``silver.clean_orders`` up to date with the streamed orders."""
+    clean = order_streams.clean_orders_stream(spark, data_dir, CFG)
+    return Warehouse(spark).publish_table(clean, "silver", "clean_orders", warehouse.MONTH_PARTITION)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_streams.quarantine_stream(spark, data_dir, CFG)
+    """Bring ``quarantine.rejected_orders`` up to date with the streamed orders."""
+    rejected = order_streams.quarantine_stream(spark, data_dir, CFG)
+    return Warehouse(spark).publish_table(rejected, "quarantine", "rejected_orders")
 
 
 def stream_city_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,7 +394,9 @@ def stream_restaurant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_streams.order_updates_merge_stream(spark, data_dir, CFG)
+    """Bring ``silver.clean_orders`` up to date with the streamed corrections."""
+    merged = order_streams.order_updates_merge_stream(spark, data_dir, CFG)
+    return Warehouse(spark).publish_table(merged, "silver", "clean_orders", warehouse.MONTH_PARTITION)
 
 
 # -- approximate answers and samples ---------------------------------------------------------------
@@ -435,7 +441,7 @@ def inject_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- models ----------------------------------------------------------------------------------------------
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.customer_value_clusters(_fact(spark, data_dir), _dim_customer(spark, data_dir), CFG.as_of)
+    return models.customer_value_clusters(_fact(spark, data_dir), tables.customers(spark, data_dir), CFG.as_of)
 
 
 def delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:

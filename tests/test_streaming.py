@@ -54,6 +54,10 @@ def _batch_clean(spark, folder):
 def test_stream_clean_orders_equals_batch(spark, data_dir):
     streamed = jobs.stream_clean_orders(spark, data_dir)
     assert rows_of_spark(streamed) == rows_of_spark(jobs._clean(spark, data_dir))
+    assert rows_of_spark(spark.table("silver.clean_orders")) == rows_of_spark(streamed)
+    rejected = jobs.stream_quarantine(spark, data_dir)
+    assert rejected.count() + streamed.count() == tables.orders(spark, data_dir).count()
+    assert spark.table("quarantine.rejected_orders").count() == rejected.count()
 
 
 def test_stream_in_pieces_with_restart(spark, landing, scratch):
