@@ -148,6 +148,22 @@ def test_repeated_passages_survive_insertions(spark):
     assert all(texts[r.first_doc_id][r.first_start :].startswith(texts[r.doc_id][r.start : r.stop][:16]) for r in found)
 
 
+def test_every_passage_of_the_least_length_is_found_whole(spark):
+    numbers = np.random.default_rng(8)
+    letters = np.array(list("abcdefghijklmnop"))
+    make = lambda size: "".join(numbers.choice(letters, size))
+    rows, expected = [], set()
+    for i in range(200):
+        passage = make(120 + i % 60)
+        rows += [(i, f"{make(150)}Q{passage}R"), (1000 + i, f"{make(i)}S{passage}T{make(90)}")]
+        expected.add((1000 + i, i + 1, i + 1 + len(passage), i, 151))
+    repeated = make(400)
+    rows += [(3000, repeated)] * 3 + [(3000, make(400)), (3001, make(119)), (3002, "x")] + ODD[:4]
+    expected.add((3000, 0, 400, 3000, 0))
+    found = [tuple(r) for r in chunk_dedup.repeated_passages(table(spark, rows)).collect()]
+    assert set(found) == expected and len(found) == len(expected) + 1
+
+
 def test_templates_find_changed_numbers_and_names_only_if_consistent(spark):
     items = [(7, "The train leaves at 15 miles from Berlin and then Tom ate 15 apples there today"), (8, None), (9, "y z")]
     rows = [
