@@ -3,9 +3,14 @@
 Texts become templates: words with digits, capitalised words inside a sentence
 and units of measure after a number turn into typed placeholders.  Windows of
 template words are hashed and joined with those of the benchmark.  Matches of
-one document and item at one alignment count if they cover enough of the item
-and their slots are consistent: equal values in the item have equal values in
-the document.
+one document and item at one alignment count if they cover enough of the item's
+windows and their slots are consistent: equal values in the item have equal
+values in the document.  A capital at the beginning of an item can be that of a
+name or of a sentence, so a window's first word is tried as both.
+
+A window says enough only with some literal words.  Items without such a window,
+as very short ones or mere numbers, must stand in the document whole and with
+the same values.
 
 NULL texts, and texts without words, match nothing.  Repeated rows each count
 under their id.  An empty table gives an empty result; other columns are not
@@ -48,9 +53,9 @@ def _unit_hashes() -> np.ndarray:
     return np.array(hashes, np.uint64)
 
 
-def _template(chunk: wa.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _template(chunk: wa.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Value hash, template hash and kind of each word with a letter or digit,
-    and where each text's words begin."""
+    whether it has a capital, and where each text's words begin."""
     found, data = wa.words(chunk), chunk.data
     plain = _PLAIN[data]
     places = np.arange(len(data))
@@ -66,86 +71,118 @@ def _template(chunk: wa.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     opening = np.ones(len(kept), bool)
     opening[1:] = _STOP[data[found.ends[kept[:-1]] - 1]] | (data[found.starts[kept[1:]] - 1] == 10)
     opening[rows[:-1][rows[:-1] < len(kept)]] = True
-    name = (data[start] != lower[start]) & ~opening & ~number
+    capital = (data[start] != lower[start]) & ~number
+    name = capital & ~opening
     after_number = np.zeros(len(kept), bool)
     after_number[1:] = number[:-1]
     unit = after_number & np.isin(value, _unit_hashes()) & ~number
     kind = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], _LITERAL)
-    return value, np.where(kind == _LITERAL, value, _PLACEHOLDER[kind]), kind, rows
+    return value, np.where(kind == _LITERAL, value, _PLACEHOLDER[kind]), kind, capital & (kind != _UNIT), rows
 
 
 def template_windows(
-    texts: DataFrame, widths: list[int], known: np.ndarray | None = None
+    texts: DataFrame, widths: list[tuple[int, bool]] | None = None, known: np.ndarray | None = None
 ) -> DataFrame:
-    """``id, window, place, width, slots, total``: windows of template words of
-    ``id, text``, with the values of their placeholders, in texts of at least
-    that many words.  With ``known``, a bitmap of window hashes, others are
-    left out."""
+    """``id, window, place, width, whole, slots, total``: windows of template
+    words of the items ``id, text``, with the values of their placeholders, and
+    how many places of the item have one.  Items that must match ``whole`` have
+    windows of plain words.
+
+    With ``widths`` and ``whole`` of all items' windows and ``known``, a bitmap
+    of their hashes, the texts are documents, and other windows are left out.
+    """
     shared = None if known is None else texts.sparkSession.sparkContext.broadcast(np.packbits(known))
+    wanted = widths or [(width, whole) for width in range(1, WIDTH + 1) for whole in (False, True)]
 
     def scan(batches):
         bits = None if shared is None else np.unpackbits(shared.value).view(bool)
         for batch in batches:
             for chunk in wa.chunks(batch.column(1), lower=False):
-                value, template, kind, rows = _template(chunk)
+                value, template, kind, capital, rows = _template(chunk)
                 sizes = np.diff(rows)
                 literals = np.concatenate([[0], np.cumsum(kind == _LITERAL)])
-                for width in widths:
-                    count = max(len(template) - width + 1, 0)
-                    at = np.arange(count)
+                slot = kind != _LITERAL
+                for width in sorted({w for w, _ in wanted}):
+                    at = np.arange(max(len(template) - width + 1, 0))
                     owner = np.searchsorted(rows, at, "right") - 1
-                    window = wa.window_hashes(template, width)
-                    good = at + width <= rows[owner + 1] if count else np.zeros(0, bool)
-                    need = min(LEAST_LITERALS, width)
-                    good &= literals[at + width] - literals[at] >= need
-                    if bits is not None:
-                        good &= bits[window >> np.uint64(64 - FILTER_BITS)]
-                    else:  # items shorter than the usual window have one of their own
-                        good &= sizes[owner] == width if width < WIDTH else sizes[owner] >= WIDTH
-                    at = np.flatnonzero(good)
-                    slots = [value[p : p + width][kind[p : p + width] != _LITERAL].view(np.int64) for p in at.tolist()]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).take(pa.array(owner[at] + chunk.first)),
-                            pa.array(window[at].view(np.int64)),
-                            pa.array((at - rows[owner[at]]).astype(np.int32)),
-                            pa.array(np.full(len(at), width, np.int32)),
-                            pa.array(slots, pa.list_(pa.int64())),
-                            pa.array((sizes[owner[at]] - width + 1).astype(np.int32)),
-                        ],
-                        names=["id", "window", "place", "width", "slots", "total"],
-                    )
+                    inside = at + width <= rows[owner + 1]
+                    if bits is None:  # items shorter than the usual window have one of their own
+                        inside &= sizes[owner] == width if width < WIDTH else sizes[owner] >= WIDTH
+                    found = literals[at + width] - literals[at] + (capital[at] & slot[at])
+                    good = inside & (found >= LEAST_LITERALS)
+                    total = np.bincount(owner[good], minlength=len(sizes))
+                    parts = []
+                    if (width, False) in wanted:
+                        parts.append((np.flatnonzero(good), wa.window_hashes(template, width)[good], False, slot))
+                        turned = good & capital[at]
+                        if bits is None:
+                            turned &= at == rows[owner]
+                        turned = np.flatnonzero(turned)
+                        words = template[turned[:, None] + np.arange(width)]
+                        words[:, 0] = np.where(slot[turned], value[turned], _PLACEHOLDER[_NAME])
+                        parts.append((turned, wa.window_hashes(words.ravel(), width)[::width], False, slot ^ capital))
+                    if (width, True) in wanted:
+                        if bits is None:
+                            inside &= total[owner] == 0
+                            total = np.where(total, total, sizes - width + 1)
+                        parts.append((np.flatnonzero(inside), wa.window_hashes(value, width)[inside], True, None))
+                    for places, window, whole, first in parts:
+                        if bits is not None:
+                            seen = bits[window >> np.uint64(64 - FILTER_BITS)]
+                            places, window = places[seen], window[seen]
+                        slots = [
+                            [] if whole else value[p : p + width][np.append(first[p], slot[p + 1 : p + width])].view(np.int64)
+                            for p in places.tolist()
+                        ]
+                        own = owner[places]
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                batch.column(0).take(pa.array(own + chunk.first)),
+                                pa.array(window.view(np.int64)),
+                                pa.array((places - rows[own]).astype(np.int32)),
+                                pa.array(np.full(len(places), width, np.int32)),
+                                pa.array(np.full(len(places), whole)),
+                                pa.array(slots, pa.list_(pa.int64())),
+                                pa.array(total[own].astype(np.int32)),
+                            ],
+                            names=["id", "window", "place", "width", "whole", "slots", "total"],
+                        )
 
     return texts.mapInArrow(
-        scan, "id long, window long, place int, width int, slots array<long>, total int"
+        scan, "id long, window long, place int, width int, whole boolean, slots array<long>, total int"
     )
 
 
+LEAKS = "doc_id long, item_id long, share double, changed_slots int"
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3) -> DataFrame:
     """``doc_id, item_id, share, changed_slots``: documents that hold at least
-    ``least_share`` of an item's windows in a row.  ``changed_slots`` counts
+    ``least_share`` of an item's windows.  ``changed_slots`` counts
     the item's values that differ in the document; 0 is a literal copy."""
     checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text")
-    asked = template_windows(items, list(range(LEAST_LITERALS, WIDTH + 1))).checkpoint()
+    asked = template_windows(items).checkpoint()
     marks = asked.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).distinct()
     known = np.zeros(1 << FILTER_BITS, bool)
     known[marks.toPandas()["bit"].to_numpy(np.int64)] = True  # at most 2 ** FILTER_BITS
-    widths = sorted(r[0] for r in asked.select("width").distinct().collect())
+    widths = [tuple(r) for r in asked.select("width", "whole").distinct().collect()]
+    if not widths:
+        return docs.sparkSession.createDataFrame([], LEAKS)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    seen = template_windows(texts, widths, known).select("id", "window", "width", "place", "slots")
-    both = seen.toDF("doc_id", "window", "width", "doc_place", "doc_slots").join(
-        asked.withColumnRenamed("id", "item_id"), ["window", "width"]
+    seen = template_windows(texts, widths, known).select("id", "window", "width", "whole", "place", "slots")
+    both = seen.toDF("doc_id", "window", "width", "whole", "doc_place", "doc_slots").join(
+        asked.withColumnRenamed("id", "item_id"), ["window", "width", "whole"]
     )
     pairs = F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc"))
-    groups = both.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift")).agg(
+    groups = both.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "whole").agg(
         (F.count_distinct("place") / F.first("total")).alias("share"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     values = F.array_distinct(F.transform("pairs", lambda p: p["item"]))
     changed = F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))
     return (
-        groups.where((F.size("pairs") == F.size(values)))
+        groups.where((F.size("pairs") == F.size(values)) & (~F.col("whole") | (F.col("share") == 1)))
         .groupBy("doc_id", "item_id")
         .agg(F.sum("share").alias("share"), F.min(changed).alias("changed_slots"))
         .where(F.col("share") >= least_share)

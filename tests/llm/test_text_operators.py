@@ -178,6 +178,22 @@ def test_templates_find_changed_numbers_and_names_only_if_consistent(spark):
     assert set(found) == {1, 3} and found[1] > 0 and found[3] == 0
 
 
+def test_questions_of_numbers_and_short_ones_are_found(spark):
+    items = [
+        (1, "What is 12 plus 7?"),
+        (2, "Solve 3x + 4y = 12 and 2x - y = 5 for x"),
+        (3, "Name the largest river of Africa"),
+        (4, "Tom sold 12 apples, 15 pears, 18 plums, 21 figs to Ann, Bob, Eve, Joe, Kim, Lea, Max and then went home on his old bike"),
+        (5, "Why do cats purr"),
+    ]
+    rows = [(i, f"They asked us: {t} Nobody knew.") for i, t in items] + [(10 + i, f"they asked {t} nobody knew") for i, t in items]
+    rows += [(20, "they asked What is 12 plus 8? nobody knew"), (21, "Solve 3x + 4y = 12 and 2x - y = 6 for x"), *ODD]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.leaked_items(table(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i + more, i) for i, _ in items for more in (0, 10)}
+    assert {r.changed_slots for r in found} == {0}
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
