@@ -2,12 +2,13 @@
 
 Lines that start with ``>`` quote earlier messages, more marks deeper ones.
 Quoted lines and messages' own lines are hashed without marks, case and spacing,
-and joined: a message replies to the one that wrote most of what it quotes at
-the first level.  Chains of replies make conversations, whose messages come
+and joined: a message replies to the one that wrote what it quotes at the first
+level below the same second level, else to one that wrote the same passage, else
+to the one that wrote most of its lines.  Chains of replies make conversations, whose messages come
 without quotes, by depth and id.
 
-Where several messages wrote the same line, the first by id counts, so a line
-that very many share has one owner.  A message never replies to a later one, so
+Where several messages wrote the same, the latest before the reply counts, so
+repeated short messages and copied conversations keep apart.  A message never replies to a later one, so
 there are no circles.  Messages without text (NULL or empty), and those that
 quote nothing known, begin a conversation.  Message ids are unique and not NULL;
 an empty table gives an empty result; other columns are not read.
@@ -15,12 +16,21 @@ an empty table gives an empty result; other columns are not read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderhouse.sources.store import checkpoint_root
 
-MARKS = r"^(?:\s*>)+\s?"
+MARKS = re.compile(r"(?:\s*>)+\s?")
+INTRODUCES = re.compile(r"On .* wrote:\s*$")
+OTHERS = re.compile(r"[\W_]+")
 
 
 def _own_text(text: Column) -> Column:
@@ -29,39 +39,105 @@ def _own_text(text: Column) -> Column:
     return F.trim(F.array_join(lines, "\n"))
 
 
-def quoted_lines(messages: DataFrame) -> DataFrame:
-    """``message_id, level, hash, size`` of every line with a word; level 0 is
-    the message's own."""
-    line = F.explode(F.split("text", "\n")).alias("line")
-    marks = F.regexp_extract("line", MARKS, 0)
-    words = F.lower(F.regexp_replace(F.regexp_replace("line", MARKS, ""), r"[^\pL\pN]+", " "))
-    return (
-        messages.select("message_id", line)
-        .select(
-            "message_id",
-            F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-            F.trim(words).alias("words"),
-            F.col("line").rlike(r"^On .* wrote:\s*$").alias("introduces"),
-        )
-        .where("words <> '' and not introduces")
-        .select("message_id", "level", F.md5(F.col("words").cast("binary")).alias("hash"), F.length("words").alias("size"))
-    )
+def _hash(*parts: str) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _keys(text: str) -> Iterator[tuple[int, int, int, bool]]:
+    """``key, size, kind, own`` of what a message wrote itself and of what it
+    quotes at the first level: the passage with the one quoted below it, the
+    passage, and its lines."""
+    levels: dict[int, list[str]] = {0: [], 1: [], 2: []}
+    for line in text.split("\n"):
+        marks = MARKS.match(line)
+        level = marks[0].count(">") if marks else 0
+        words = OTHERS.sub(" ", line[marks.end() :] if marks else line).strip().lower()
+        if words and level in levels and not INTRODUCES.match(line):
+            levels[level].append(words)
+    for level in (0, 1):
+        lines = levels[level]
+        if lines:
+            passage, below = "\n".join(lines), "\n".join(levels[level + 1])
+            yield _hash("below", passage, below), len(passage), 0, level == 0
+            yield _hash("passage", passage), len(passage), 1, level == 0
+            for line in set(lines):
+                yield _hash("line", line), len(line), 2, level == 0
+
+
+def message_keys(messages: DataFrame) -> DataFrame:
+    """``key, message_id, own, kind, size`` of all messages."""
+
+    def find(batches):
+        for batch in batches:
+            ids, rows = batch.column(0).to_pylist(), []
+            for message_id, text in zip(ids, batch.column(1).to_pylist()):
+                rows += [(key, message_id, own, kind, size) for key, size, kind, own in _keys(text or "")]
+            columns = zip(*rows) if rows else [[]] * 5
+            types = (pa.int64(), pa.int64(), pa.bool_(), pa.int32(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["key", "message_id", "own", "kind", "size"]
+            )
+
+    rows = messages.select(F.col("message_id").cast("long").alias("message_id"), "text")
+    return rows.mapInArrow(find, "key long, message_id long, own boolean, kind int, size long")
+
+
+def _latest_writers(batches):
+    """For rows in order of key and message, the latest earlier message of the
+    task that wrote what each one quotes.  The task's first key may have been
+    written in tasks before, so its quotes stay without one; the last row, with
+    no message, tells the last writer."""
+    task, first, last = TaskContext.get().partitionId(), None, (None, None)
+    names = ["task", "key", "message_id", "parent_id", "kind", "size"]
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key, message, own = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        first = key[0] if first is None else first
+        known = last[0] is not None
+        keys, writers = np.append(last[0] if known else 0, key), np.append(last[1] if known else 0, message)
+        at = np.maximum.accumulate(np.where(own, np.arange(1, len(key) + 1), 0))
+        found = (keys[at] == key) & (known | (at > 0))
+        kept = ~own & (found | (key == first))
+        if at[-1]:
+            last = (keys[at[-1]], writers[at[-1]])
+        kind, size = (batch.column(i).filter(pa.array(kept)) for i in (3, 4))
+        parents = pa.array(writers[at][kept], mask=~found[kept])
+        columns = [pa.array(np.full(kept.sum(), task, np.int32)), pa.array(key[kept]), pa.array(message[kept]), parents, kind, size]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
+    if first is not None:
+        row = zip((task, last[0], None, last[1], None, None), (pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in row], names=names)
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``message_id, parent_id``: which message each one replies to."""
-    lines = quoted_lines(messages)
-    quoted = lines.where("level = 1").groupBy("message_id", "hash").agg(F.max("size").alias("size"))
-    owners = lines.where("level = 0").groupBy("hash").agg(F.min("message_id").alias("parent_id")).checkpoint()
-    votes = quoted.join(owners, "hash").where("parent_id < message_id")
-    best = F.max(F.struct(F.col("votes"), F.col("parent_id"))).alias("best")
-    return (
-        votes.groupBy("message_id", "parent_id")
-        .agg(F.sum("size").alias("votes"))
-        .groupBy("message_id")
-        .agg(best)
-        .select("message_id", "best.parent_id")
+    """``message_id, parent_id``: which message each one replies to.
+
+    Keys are dealt out by ranges of key and message, so one that very many
+    messages share is spread over tasks.
+    """
+    parts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["key", "message_id", "own"]  # what a message quotes comes before what it writes
+    quotes = (
+        message_keys(messages)
+        .repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(_latest_writers, "task int, key long, message_id long, parent_id long, kind int, size long")
+        .checkpoint()
+    )
+    writer = F.when(F.col("parent_id").isNotNull(), F.struct("key", "parent_id"))
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)  # over one row per task
+    tasks = quotes.where("message_id is null").select("task", F.max(writer).over(before).alias("last"))
+    earlier = F.when(F.col("last.key") == F.col("key"), F.col("last.parent_id"))
+    votes = (
+        quotes.where("message_id is not null")
+        .join(F.broadcast(tasks), "task")
+        .select("message_id", F.coalesce("parent_id", earlier).alias("parent_id"), "kind", "size")
+        .where("parent_id is not null")
     )
+    sums = [F.sum(F.when(F.col("kind") == kind, F.col("size")).otherwise(0)).alias(f"votes_{kind}") for kind in range(3)]
+    best = F.max(F.struct("votes_0", "votes_1", "votes_2", "parent_id")).alias("best")
+    return votes.groupBy("message_id", "parent_id").agg(*sums).groupBy("message_id").agg(best).select("message_id", "best.parent_id")
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -120,6 +120,18 @@ def test_threads_follow_quotes(spark):
     assert [r.text for r in found if r.message_id == 3] == ["See you then."]
 
 
+def test_threads_keep_repeated_messages_apart(spark):
+    first = [(1, "Lunch?"), (2, "Thanks!\n> Lunch?"), (3, "Welcome\n> Thanks!\n> > Lunch?")]
+    other = [(4, "Dinner?"), (5, "Thanks!\n> Dinner?"), (7, "Welcome\n> Thanks!\n> > Dinner?")]
+    late = [(6, "Thanks!\n> Lunch?"), (8, "Any time\n> Welcome\n> > Thanks!")]
+    copied = [(i + 10, t) for i, t in first]
+    many = [(100 + i, "Hello") if i % 2 == 0 else (100 + i, "Yes\n> Hello") for i in range(400)]
+    rows = spark.createDataFrame([*first, *other, *late, *copied, *many], "message_id long, text string")
+    parents = {r.message_id: r.parent_id for r in quote_threads.conversations(rows).collect()}
+    expected = {1: None, 2: 1, 3: 2, 4: None, 5: 4, 7: 5, 6: 1, 8: 7, 11: None, 12: 11, 13: 12}
+    assert parents == expected | {100 + i: 99 + i if i % 2 else None for i in range(400)}
+
+
 def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, odd_dir, scratch):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
