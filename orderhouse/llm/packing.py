@@ -14,6 +14,7 @@ each; an empty table gives an empty result; other columns are not read.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from functools import reduce
@@ -31,6 +32,7 @@ END_TOKEN = 1
 FAN_IN = 8
 ITEMS_PER_TASK = 200_000
 CACHED_WORDS = 400_000
+WORD = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -63,7 +65,7 @@ class WordEncoder:
 
     def _word(self, word: str) -> bytes:
         core = word.rstrip(".,")
-        if core.isalpha() and max(core) < "ɐ" and unicodedata.is_normalized("NFC", core):
+        if core.lower().isalpha() and max(core) < "ɐ" and unicodedata.is_normalized("NFC", core):
             if core is not word and len(core) < len(word):
                 tail = word[len(core) :]
                 return self[core.lower()] + (self.known.get(tail) or self.known.setdefault(tail, self._full(tail)))
@@ -83,6 +85,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to str.split() only
+            return b"".join(map(self.__getitem__, WORD.findall(text)))
         return b"".join(map(self.__getitem__, text.split()))
 
 

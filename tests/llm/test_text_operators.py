@@ -135,6 +135,16 @@ def test_packed_pieces_hold_all_tokens(spark):
     assert used.max() <= 256 and len(used) <= -(-used.sum() // 256) + 1
 
 
+def test_packing_splits_words_as_the_tokenizer_does(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), packing.WordEncoder(path)
+    for value in ("one\x1ctwo \x1d three\x1e\x1f", "\x1f", "in İstanbul, İzmir.", "a\x85b\xa0c\u2003d\u3000e \x1c"):
+        ids = tokenizer.encode(value, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(value), "<u4").tolist() == ids, value
+
+
 def test_repeated_passages_survive_insertions(spark):
     numbers = np.random.default_rng(3)
     words = ["".join(numbers.choice(list("abcdefgh"), 6)) for _ in range(4_000)]
