@@ -4,7 +4,7 @@ While there are more edges than one task can hold, each round moves every
 vertex to the neighbour with the smallest pseudo-random priority and rewrites
 the edges between the new labels, so a chain of any length shrinks by a constant
 share per round.  Edges within the fixed bound ``TASK_EDGES`` are finished in
-one task.  Partial aggregation keeps a vertex with very many neighbours cheap;
+one task, which gets no vertex without neighbours.  Partial aggregation keeps a vertex with very many neighbours cheap;
 lineage is cut with reliable checkpoints.
 """
 
@@ -48,9 +48,10 @@ def connected_components(
             .distinct()
             .checkpoint()
         )
-    last = pairs.repartition(1).mapInArrow(_finish, "vertex long, component long")
+    last = pairs.where("a <> b").repartition(1).mapInArrow(_finish, "vertex long, component long").checkpoint()
     if not rounds:
-        return last.checkpoint()
+        loops = pairs.where("a = b").select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+        return last.unionByName(loops.join(last, "vertex", "left_anti")).checkpoint()
     labels = everything.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
     labels = labels.withColumn("component", F.col("vertex"))
     for moved in [*rounds, last]:

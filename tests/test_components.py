@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from orderhouse.operators import components
 from orderhouse.operators.components import connected_components
 
 
@@ -39,5 +40,21 @@ def test_components_of_chains_stars_and_loops(spark, task_edges):
     assert sorted(map(sorted, groups.values())) == plain(edges)
 
 
+def test_one_task_gets_no_lone_vertices(spark, monkeypatch):
+    finish = components._finish
+
+    def finish_few(batches):
+        batches = list(batches)
+        if sum(batch.num_rows for batch in batches) > 2:
+            raise ValueError("too many edges")
+        return finish(batches)
+
+    monkeypatch.setattr(components, "_finish", finish_few)
+    edges = [(i, i) for i in range(500)] + [(7, 8), (8, 900)]
+    found = connected_components(spark.createDataFrame(edges, "x long, y long"), "x", "y").collect()
+    assert sorted(r.vertex for r in found) == [*range(500), 900]
+    assert len({r.component for r in found}) == 499
+
+
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long"), "x", "y").count() == 0
