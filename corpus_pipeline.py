@@ -27,23 +27,44 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_row``: the document's id, or a number of its own if another text
+    has the same id."""
+    content = F.xxhash64("text")
+    shared = (
+        docs.where("doc_id is not null")
+        .groupBy("doc_id")
+        .agg(F.min(content).alias("_low"), F.max(content).alias("_high"))
+        .where("_low <> _high")
+        .select("doc_id", "_low")
+    )
+    if shared.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))  # above usual ids
+    row = F.when(content != F.col("_low"), own).otherwise(F.col("doc_id").cast("long"))
+    return docs.join(shared, "doc_id", "left").select(*docs.columns, row.alias("_row"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates,
-    once if its row is repeated.  Rows without an id stay."""
-    classes = similar_classes(docs, width=5, percent=80)
-    copies = classes.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = classes.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    once if its row is repeated.  Different texts with one id are different
+    documents.  Rows without an id stay."""
+    rows = _with_own_ids(docs)
+    classes = similar_classes(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80).withColumnRenamed("doc_id", "_row")
+    copies = classes.where("_row <> component_id").select("_row").distinct()
+    repeated = classes.groupBy("_row").count().where("count > 1 and _row is not null").select("_row")
+    left = rows.join(copies, "_row", "left_anti")
     if repeated.isEmpty():
-        return left
-    again = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(again)
+        return left.select(*docs.columns)
+    again = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    return left.join(repeated, "_row", "left_anti").select(*docs.columns).unionByName(again)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_own_ids(docs)
+    leaks = leaked_items(rows.select(F.col("_row").alias("doc_id"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

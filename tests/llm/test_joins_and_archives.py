@@ -132,6 +132,19 @@ def test_threads_keep_repeated_messages_apart(spark):
     assert parents == expected | {100 + i: 99 + i if i % 2 else None for i in range(400)}
 
 
+def test_pipeline_keeps_different_texts_with_one_id(spark, scratch):
+    numbers = random.Random(9)
+    texts = [" ".join(f"{numbers.choice('abcdef')}{numbers.randrange(900)}" for _ in range(40)) for _ in range(5)]
+    item = "how many of the green apples did the old farmer sell at the market"
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[3]), (3, texts[3]), (4, item), (4, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/one-id/benchmark.parquet")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == sorted({*rows} - {(2, texts[0])})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, f"{scratch}/one-id")
+    assert sorted(map(tuple, clean.collect())) == sorted({*rows} - {(2, texts[0]), (4, item)})
+
+
 def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, odd_dir, scratch):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
