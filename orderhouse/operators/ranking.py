@@ -78,7 +78,14 @@ def strictly_smaller_count(df: DataFrame, value: Column, out: str) -> DataFrame:
 def row_number_within(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Add ``rn``: 1, 2, 3, ... within each ``key`` (NULL keys one group) in
     ``order``; rows tied on every order column get distinct numbers in any
-    order among them.
+    order among them."""
+    numbered = positions_within(df, key, order)
+    return numbered.select(*df.columns, (F.col("_position") + 1).cast("int").alias("rn"))
+
+
+def positions_within(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Add ``_position``, 0, 1, 2, ... within each ``key`` (NULL keys one group)
+    in ``order``, and ``_size``, the number of rows of the key.
 
     Equivalent to ``row_number()`` over ``Window.partitionBy(key)`` but safe
     for a key that holds a large share of all rows.  Rows are range-
@@ -101,10 +108,12 @@ def row_number_within(df: DataFrame, key: str, order: list[Column]) -> DataFrame
     earlier = Window.partitionBy("_key").orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    pieces = pieces.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+    pieces = pieces.withColumn("_off", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))).withColumn(
+        "_size", F.sum("_cnt").over(Window.partitionBy("_key"))
+    )
     joined = ranged.join(
         pieces,
         (ranged["_pid"] == pieces["_pid"]) & ranged[key].eqNullSafe(pieces["_key"]),
     )
-    rn = (F.col("_off") + (F.col("_mid") - F.col("_first")) + 1).cast("int")
-    return joined.select(*[ranged[c] for c in df.columns], rn.alias("rn"))
+    position = F.col("_off") + (F.col("_mid") - F.col("_first"))
+    return joined.select(*[ranged[c] for c in df.columns], position.alias("_position"), "_size")
