@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 21
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
+SIGNS = np.ones(256, bool)  # all of ASCII but letters and digits
+SIGNS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -64,9 +66,10 @@ def chunks(column: pa.Array, lower: bool = True) -> Iterator[Chunk]:
         row = to
 
 
-def words(chunk: Chunk) -> Words:
+def words(chunk: Chunk, breaks: np.ndarray = SPACES) -> Words:
+    """Longest runs of bytes that are not among ``breaks``."""
     size, offsets = len(chunk.data), chunk.offsets
-    solid = ~SPACES[chunk.data]
+    solid = ~breaks[chunk.data]
     before, after = np.zeros(size, bool), np.zeros(size, bool)
     before[1:], after[:-1] = solid[:-1], solid[1:]
     before[offsets[:-1][offsets[:-1] < size]] = False
