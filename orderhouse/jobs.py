@@ -348,11 +348,9 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- correction extract -------------------------------------------------------------------------
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the correction extract into silver and publish the merged silver
+    """Upsert the correction extract into the published silver and return it
     (clean orders plus the winning row's ``extracted_at``)."""
-    base = updates.with_base_stamp(_clean(spark, data_dir))
-    merged = updates.merge_updates(base, tables.order_updates(spark, data_dir), CFG)
-    return Warehouse(spark).publish_table(merged, "silver", "clean_orders", warehouse.MONTH_PARTITION)
+    return warehouse.merge_extract(spark, data_dir, CFG)
 
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,13 +360,10 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the warehouse from the order extract, then apply the correction
-    extract: silver and the fact are rewritten only in the order months it
-    touches, and each dimension only in the rows of changed keys.  Returns
-    the refreshed customer dimension."""
-    wh = Warehouse(spark)
-    warehouse.refresh(spark, data_dir, CFG, wh)
-    return warehouse.apply_extract(wh, tables.order_updates(spark, data_dir), CFG)["dim_customer"]
+    """Apply the correction extract to the published warehouse: silver and the
+    fact are rewritten only in the order months it touches, and each dimension
+    only in the rows of changed keys.  Returns the refreshed customer dimension."""
+    return warehouse.apply_folder(spark, data_dir, CFG)["dim_customer"]
 
 
 # -- streams -------------------------------------------------------------------------------------------

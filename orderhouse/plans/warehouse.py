@@ -89,10 +89,40 @@ def build_silver(wh: Warehouse, cfg: PipelineConfig) -> DataFrame:
     be upserted month by month."""
     clean = silver.clean_orders(wh.table("bronze", "orders"), cfg)
     return wh.publish_table(
-        updates.with_base_stamp(clean), "silver", "clean_orders", partition_by=MONTH_PARTITION
+        updates.with_base_stamp(clean), "silver", "clean_orders", MONTH_PARTITION,
+        orders_content(wh.table("bronze", "orders"), cfg),
     )
 
 
+def orders_content(orders: DataFrame, cfg: PipelineConfig) -> str:
+    """What silver is made of, apart from corrections: the order extract and the
+    rules that it was cleaned by."""
+    return f"{tables.fingerprint(orders)} {cfg.as_of} {'/'.join(cfg.cities)}"
+
+
+def merge_extract(
+    spark: SparkSession, data_dir: str, cfg: PipelineConfig = PipelineConfig(), wh: Warehouse | None = None
+) -> DataFrame:
+    """Upsert a folder's correction extract into silver and return all of silver.
+
+    Corrections of earlier extracts stay: the published silver is built anew only if
+    there is none or it stems from another order extract.
+    """
+    wh = wh or Warehouse(spark)
+    orders, extract = tables.orders(spark, data_dir), tables.order_updates(spark, data_dir)
+    content = orders_content(orders, cfg)
+    if wh.content("silver", "clean_orders") == content:
+        merged, months = updates.merge_updates_by_month(wh.snapshot("silver", "clean_orders"), extract, cfg)
+        return wh.publish_partitions(merged, "silver", "clean_orders", "order_month", months)
+    base = updates.with_base_stamp(silver.clean_orders(orders, cfg))
+    merged = updates.merge_updates(base, extract, cfg)
+    return wh.publish_table(merged, "silver", "clean_orders", MONTH_PARTITION, content)
+
+
+def masters_content(wh: Warehouse) -> str:
+    return " ".join(tables.fingerprint(wh.table("bronze", name)) for name in RAW_TABLES[1:])
+
+
 def build_gold(wh: Warehouse, clean: DataFrame, cfg: PipelineConfig) -> dict[str, DataFrame]:
     built = {
         "fct_delivery": gold.fct_delivery(clean, cfg),
@@ -104,14 +134,15 @@ def build_gold(wh: Warehouse, clean: DataFrame, cfg: PipelineConfig) -> dict[str
         name: wh.publish_table(df, "gold", name, MONTH_PARTITION if name == "fct_delivery" else None)
         for name, df in built.items()
     }
-    note_source(wh)
+    note_source(wh, masters_content(wh))
     return published
 
 
-def note_source(wh: Warehouse) -> None:
-    """Record, as a view, which version of silver all of gold is built from."""
+def note_source(wh: Warehouse, masters: str) -> None:
+    """Record, as a view, which version of silver and which master rows all of gold
+    is built from."""
     version = wh.version("silver", "clean_orders")
-    wh.publish_view("gold", BUILT_FROM, f"SELECT * FROM {version}", version)
+    wh.publish_view("gold", BUILT_FROM, f"SELECT * FROM {version}", version, masters)
 
 
 def refresh(
@@ -257,5 +288,26 @@ def apply_extract(
         ),
     }
     out.update({name: wh.publish_table(df, "gold", name) for name, df in dims.items()})
-    note_source(wh)
+    note_source(wh, wh.content("gold", BUILT_FROM) or "")
     return out
+
+
+def apply_folder(
+    spark: SparkSession, data_dir: str, cfg: PipelineConfig = PipelineConfig(), wh: Warehouse | None = None
+) -> dict[str, DataFrame]:
+    """Apply a folder's correction extract to silver and gold.
+
+    Works on the published tables, with the corrections that they hold.  Silver is
+    built first only if it stems from another order extract, and gold only if the
+    master lists have changed.
+    """
+    wh = wh or Warehouse(spark)
+    if wh.content("silver", "clean_orders") != orders_content(tables.orders(spark, data_dir), cfg):
+        refresh(spark, data_dir, cfg, wh)
+    else:
+        masters = " ".join(tables.fingerprint(tables.read_source(spark, data_dir, name)) for name in RAW_TABLES[1:])
+        if wh.content("gold", BUILT_FROM) != masters:
+            load_raw(spark, data_dir, wh)
+            publish_bronze(wh)
+            build_gold(wh, wh.table("silver", "clean_orders"), cfg)
+    return apply_extract(wh, tables.order_updates(spark, data_dir), cfg)

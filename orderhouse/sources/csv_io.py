@@ -15,9 +15,12 @@ time is always set).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Other programs leave out a zero fraction or seconds, or write a T in between.
+READ_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd[ ]['T']HH:mm[:ss][.SSSSSS]"
 
 # On reading, the parser hands an unquoted empty field over as this marker
 # and a quoted empty field as ''.  Spark turns a field equal to its null value
@@ -54,15 +57,24 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_COMMON).option("multiLine", "true").csv(path).columns
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted value spans lines.  The line on which one starts is the
+    first with an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with a declared schema;
-    a malformed value fails the read."""
+    a malformed value fails the read.  Large files are split among tasks unless
+    quoted values span lines: Spark then reads each file in one task."""
     return (
         spark.read.schema(schema)
         .options(**_COMMON)
         .option("emptyValue", "")
         .option("nullValue", _READ_NULL_MARKER)
-        .option("multiLine", "true")
+        .option("timestampNTZFormat", READ_TIMESTAMP_NTZ_FORMAT)
+        .option("multiLine", str(has_line_breaks(spark, path)).lower())
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 WAREHOUSE_CONF = "orderhouse.warehouse.dir"
 VERSION = "orderhouse.version"
+CONTENT = "orderhouse.content"
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -85,13 +86,15 @@ class Warehouse:
         layer: str,
         name: str,
         partition_by: list[str] | None = None,
+        content: str = "",
     ) -> DataFrame:
         """Replace ``layer.name`` whole with ``df`` and return the published
         table, columns in ``df``'s order.
 
         With ``partition_by`` rows are dealt by those columns first, so each
         partition gets few files (a large one is split further), and readers
-        that filter on those columns skip the other folders.
+        that filter on those columns skip the other folders.  ``content`` notes
+        what a partitioned table was made of, for ``content()``.
         """
         path = self.new_version_path(layer, name)
         if not partition_by:
@@ -101,7 +104,7 @@ class Warehouse:
         self._write_partitions(df, path, partition_by)
         version = self._register_version(layer, name, path, df.schema, partition_by)
         self.spark.sql(f"ALTER TABLE {version} RECOVER PARTITIONS")
-        return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version)
+        return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version, content)
 
     def _write_partitions(self, df: DataFrame, path: str, partition_by: list[str]) -> None:
         dealt = df.hint("rebalance", *[F.col(c) for c in partition_by])
@@ -151,14 +154,17 @@ class Warehouse:
                 return t.tableType == "VIEW"
         return False
 
-    def publish_view(self, layer: str, name: str, query: str, version: str = "") -> DataFrame:
+    def publish_view(
+        self, layer: str, name: str, query: str, version: str = "", content: str = ""
+    ) -> DataFrame:
         """Publish a persistent view ``layer.name`` defined by ``query``; with
         ``version``, the view of that version of a partitioned table."""
         self.ensure_layer(layer)
         q = self.qualified(layer, name)
         if self.exists(layer, name) and not self._is_view(layer, name):
             self.spark.sql(f"DROP TABLE {q}")
-        noted = f"TBLPROPERTIES ('{VERSION}' = '{version}')" if version else ""
+        notes = ", ".join(f"'{key}' = '{value}'" for key, value in ((VERSION, version), (CONTENT, content)) if value)
+        noted = f"TBLPROPERTIES ({notes})" if notes else ""
         self.spark.sql(f"CREATE OR REPLACE VIEW {q} {noted} AS {query}")
         return self.spark.table(f"{layer}.{name}")
 
@@ -169,8 +175,15 @@ class Warehouse:
     def version(self, layer: str, name: str) -> str | None:
         """The qualified name of a partitioned table's current version; None
         for other tables and views."""
+        return self._noted(layer, name, VERSION)
+
+    def content(self, layer: str, name: str) -> str | None:
+        """What the table was noted to be made of; None if it is not there."""
+        return self._noted(layer, name, CONTENT) if self.exists(layer, name) else None
+
+    def _noted(self, layer: str, name: str, key: str) -> str | None:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(layer, name)}").collect()
-        return next((r["value"] for r in rows if r["key"] == VERSION), None)
+        return next((r["value"] for r in rows if r["key"] == key), None)
 
     def snapshot(self, layer: str, name: str) -> DataFrame:
         """The current version of a table, pinned: it keeps reading the same
@@ -215,7 +228,8 @@ class Warehouse:
         )
         if kept:
             self.spark.sql(f"ALTER TABLE {version} ADD{kept}")
-        return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version)
+        content = self.content(layer, name) or ""
+        return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version, content)
 
     def location(self, layer: str, name: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()

@@ -27,6 +27,15 @@ def require_columns(found: list[str], schema: StructType, path: str) -> None:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Names the content of a table, whatever the order of its rows or files: equal
+    for equal multisets of rows.  One scan without a shuffle."""
+    columns = [F.col(c) for c in rows.columns]
+    row_hash = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
+    return f"{count}:{total}"
+
+
 def source_path(data_dir: str, source: str) -> str:
     stem, _ = SOURCES[source]
     return f"{data_dir.rstrip('/')}/{stem}.parquet"

@@ -7,10 +7,10 @@ import os
 import duckdb
 import pytest
 
-from orderhouse import jobs
+from orderhouse import jobs, schemas
 from orderhouse.operators.gaps import consecutive_gap_stats
 from orderhouse.plans.warehouse import load_csv_seeds
-from orderhouse.sources import tables
+from orderhouse.sources import csv_io, tables
 from orderhouse.streaming.sources import source_stream
 
 
@@ -67,6 +67,27 @@ def test_csv_columns_are_found_by_name(spark, scratch):
         load_csv_seeds(spark, folder)
 
 
+def test_csv_times_of_other_programs(spark, scratch):
+    folder = f"{scratch}/csv-times"
+    os.makedirs(folder)
+    header = ",".join(schemas.ORDERS.names)
+    times = ["2024-05-06 12:13:14", "2024-05-06T12:13:14.5", "2024-05-06 12:13", "2024-05-06 12:13:14.123456"]
+    with open(path := f"{folder}/delivery_orders.csv", "w") as out:
+        out.write("\n".join([header, *[f"ORD{i},{t},C1,R1,REST1,Cebu,,1,2.5,3,,," for i, t in enumerate(times)]]) + "\n")
+    assert not csv_io.has_line_breaks(spark, path)
+    got = [str(r.order_datetime) for r in tables.read_csv_source(spark, path, "orders").orderBy("order_id").collect()]
+    assert got == ["2024-05-06 12:13:14", "2024-05-06 12:13:14.500000", "2024-05-06 12:13:00", "2024-05-06 12:13:14.123456"]
+    for wrong in ("2024-05-06 25:00:00", "yesterday"):
+        with open(path, "w") as out:
+            out.write(f"{header}\nORD1,{wrong},C1,R1,REST1,Cebu,,1,2.5,3,,,\n")
+        with pytest.raises(Exception):
+            tables.read_csv_source(spark, path, "orders").collect()
+    with open(path, "w") as out:
+        out.write(f'{header}\nORD1,,C1,R1,REST1,"two\nlines",,1,2.5,3,,,\n')
+    assert csv_io.has_line_breaks(spark, path)
+    assert tables.read_csv_source(spark, path, "orders").first().city == "two\nlines"
+
+
 def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
     folder = f"{scratch}/orders-in-parts"
     orders = tables.orders(spark, data_dir)

@@ -114,3 +114,28 @@ def test_republishing_keeps_whole_versions_readable(spark, scratch):
     assert sorted(r.n for r in after.collect()) == [1, 3]
     emptied = wh.publish_partitions(changed.limit(0), "scratch", "numbers", "part", ["b"])
     assert [r.n for r in emptied.collect()] == [1]
+
+
+def test_extracts_in_turn_equal_both_at_once(spark, small_dir, scratch):
+    """Corrections of an earlier extract stay when the next one comes, in silver and
+    in gold, also if the orders lie in other files."""
+    orders, extract = tables.orders(spark, small_dir), tables.order_updates(spark, small_dir)
+    halves = extract.randomSplit([0.5, 0.5], seed=3)
+    folders = [f"{scratch}/in-turn-{i}" for i in range(2)]
+    for folder, half in zip(folders, halves):
+        orders.repartition(2).write.parquet(f"{folder}/delivery_orders.parquet")
+        half.write.parquet(f"{folder}/order_updates.parquet")
+        for name in ("customers", "riders", "restaurants"):
+            tables.read_source(spark, small_dir, name).write.parquet(f"{folder}/delivery_{name}.parquet")
+    base = updates.with_base_stamp(jobs._clean(spark, small_dir))
+    both = updates.merge_updates(base, extract, CFG)
+    expected = rows_of_spark(both)
+    jobs.refresh_warehouse(spark, small_dir)
+    jobs.merge_order_updates(spark, folders[0])
+    assert rows_of_spark(jobs.merge_order_updates(spark, folders[1])) == expected
+    assert rows_of_spark(jobs.merge_order_updates(spark, folders[0])) == expected
+    jobs.refresh_warehouse(spark, small_dir)
+    jobs.incremental_gold_refresh(spark, folders[1])
+    dim = jobs.incremental_gold_refresh(spark, folders[0])
+    assert rows_of_spark(dim) == rows_of_spark(gold.dim_customer(tables.customers(spark, small_dir), both, CFG))
+    assert rows_of_spark(Warehouse(spark).table("silver", "clean_orders").select(*both.columns)) == expected
