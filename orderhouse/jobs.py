@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
-from orderhouse.ml import models
-from orderhouse.operators import approx, cleaning, dedup, profiles, quality, synth
-from orderhouse.plans import deliveries, gold, marts, reports, silver, updates, warehouse
+from orderhouse.ml import delivery_time, models
+from orderhouse.operators import approx, cleaning, dedup, profiles, quality, similar, synth
+from orderhouse.plans import customers, deliveries, gold, marts, reports, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
 from orderhouse.sources.store import Warehouse, checkpoint_root
@@ -261,6 +261,29 @@ def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.linked_customer_accounts(tables.customers(spark, data_dir))
 
 
+def customer_state_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.state_at_order(_clean(spark, data_dir), CFG)
+
+
+def cancelled_then_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.after_cancellation(_fact(spark, data_dir))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily customer summaries as ``gold.daily_customer_sketches`` and
+    answer daily, weekly and monthly active customers from them."""
+    daily = customers.daily_customer_sketches(_clean(spark, data_dir))
+    return customers.active_customers(Warehouse(spark).publish_table(daily, "gold", "daily_customer_sketches"))
+
+
+def also_ordered_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten restaurants that share the largest part of each restaurant's customers."""
+    return similar.most_similar(_clean(spark, data_dir), "restaurant_id", "customer_id").select(
+        F.col("item").alias("restaurant_id"), F.col("other").alias("other_restaurant_id"),
+        F.col("shared").alias("shared_customers"), "similarity", "position",
+    )
+
+
 # -- data quality -------------------------------------------------------------------------
 
 def fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,12 +346,16 @@ def backfill_warehouse(
 
 
 def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = spark.read.parquet(f"{data_dir}/delivery_trips.parquet")
+    trips = tables.trips(spark, data_dir)
     return deliveries.punctuality(_fact(spark, data_dir), trips)
 
 
+def peak_couriers_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.peak_couriers(_fact(spark, data_dir), tables.trips(spark, data_dir))
+
+
 def courier_shift_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = spark.read.parquet(f"{data_dir}/delivery_trips.parquet")
+    trips = tables.trips(spark, data_dir)
     return deliveries.shift_utilisation(spark.read.parquet(f"{data_dir}/rider_shifts.parquet"), trips)
 
 
@@ -394,6 +421,18 @@ def stream_order_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark).publish_table(merged, "silver", "clean_orders", warehouse.MONTH_PARTITION)
 
 
+def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring ``gold.late_deliveries`` up to date with the streamed orders and trips."""
+    late = order_streams.late_deliveries_stream(spark, data_dir, CFG)
+    return Warehouse(spark).publish_table(late, "gold", "late_deliveries")
+
+
+def stream_ordering_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring ``gold.ordering_sessions`` up to date with the streamed orders."""
+    found = order_streams.ordering_sessions_stream(spark, data_dir, CFG)
+    return Warehouse(spark).publish_table(found, "gold", "ordering_sessions")
+
+
 # -- approximate answers and samples ---------------------------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,6 +495,13 @@ def daily_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_demand_forecast(spark, _fact(spark, data_dir), CFG.as_of)
 
 
+def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated delivery times of the orders of the clock's last month."""
+    return delivery_time.delivery_time_estimates(
+        _fact(spark, data_dir), tables.trips(spark, data_dir), since="2024-12-01 00:00:00"
+    )
+
+
 def synth_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic master rows of every kind, as many of each as the given
     master table holds, stacked as (kind, key, name, city, attribute)."""

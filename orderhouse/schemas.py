@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -57,6 +58,15 @@ RIDERS = _schema(
     ("vehicle", StringType()),
 )
 
+TRIPS = _schema(
+    ("trip_id", LongType()),
+    ("order_id", StringType()),
+    ("rider_id", StringType()),
+    ("picked_up_at", TimestampNTZType()),
+    ("dropped_off_at", TimestampNTZType()),
+    ("promised_minutes", IntegerType()),
+)
+
 RESTAURANTS = _schema(
     ("restaurant_id", StringType()),
     ("restaurant_name", StringType()),

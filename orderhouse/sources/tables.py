@@ -1,4 +1,4 @@
-"""The four delivery sources and the correction extract, read with declared
+"""The four delivery sources, the correction extract and the trips, read with declared
 schemas.  A value that does not fit its declared type fails the read."""
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ SOURCES = {
     "riders": ("delivery_riders", schemas.RIDERS),
     "restaurants": ("delivery_restaurants", schemas.RESTAURANTS),
     "order_updates": ("order_updates", schemas.ORDER_UPDATES),
+    "trips": ("delivery_trips", schemas.TRIPS),
 }
 
 
@@ -70,6 +71,10 @@ def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "restaurants")
 
 
+def trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, "trips")
+
+
 def read_csv_source(spark: SparkSession, path: str, source: str) -> DataFrame:
     """Read a CSV seed with a header against the source's declared schema.
 
