@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.exact import ratio_half_up
 from orderhouse.ml.features import encode_target
-from orderhouse.plans.deliveries import MINUTE_US, order_trips, timed_deliveries
+from orderhouse.plans.deliveries import MINUTE_US, timed_deliveries
 from orderhouse.sources.store import checkpoint_root
 
 # What else is known when an order is placed.
@@ -32,9 +32,8 @@ def delivery_time_estimates(
     """
     checkpoint_root(fact.sparkSession)
     at = F.lit(since).cast("timestamp_ntz")
-    timed = timed_deliveries(fact, order_trips(trips)).select("order_id", "took", "dropped_off_at")
-    known = timed.where("took is not null")
-    rows = fact.join(known, fact["order_id"].eqNullSafe(known["order_id"]), "left").drop(known["order_id"])
+    known = timed_deliveries(fact, trips).where("took is not null").select("order_id", "took", "dropped_off_at")
+    rows = fact.join(known, "order_id", "left")  # an order without an id has no trips
     learn = (F.col("dropped_off_at") < at) & F.col("took").isNotNull()
     rows = rows.select(
         *["order_id", "order_datetime", *ENCODED],

@@ -209,6 +209,7 @@ def test_delivery_time_estimates_know_no_later_time(spark, data_dir):
     rows = jobs.delivery_time_estimate(spark, data_dir).collect()
     assert len(rows) == fact.where(F.col("order_datetime") >= F.lit("2024-12-01").cast("timestamp_ntz")).count()
     assert all(r.estimated_minutes > 0 for r in rows)
+    assert {r.order_id for r in rows} == {r.order_id for r in fact.collect() if r.order_datetime >= since}
     timed = deliveries.timed_deliveries(fact, trips).where("took is not null").collect()
     learned = sorted(r.took / 6e7 for r in timed if r.dropped_off_at < since)
     usual = learned[len(learned) // 2]
