@@ -23,17 +23,19 @@ import hashlib
 import uuid
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.operators.ranking import smaller_counts
 from orderhouse.sources.store import checkpoint_root
 
 REVISIT_BYTES = 1000
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 256 << 20
-SIZE_BUCKETS = 4096
 RECORD_SPACE = 0x6F726465727761726300 >> 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, records long, bytes long, first_page long, last_page long"
@@ -104,23 +106,20 @@ class _RollingFiles:
 
 
 def _shards(pages: DataFrame, shard_bytes: int):
-    """The shard of a page id, and their number.  Shards are ranges of ids,
-    joined from ``SIZE_BUCKETS`` equal ranges by the bytes in each."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return F.lit(0), 1
-    width = (high - low) // SIZE_BUCKETS + 1
-    bucket = F.floor((F.col("page_id") - low) / width).cast("int")
-    bucket = F.coalesce(bucket, F.lit(0))
+    """The shard of a page id, and their number.  Shards are ranges of ids with about
+    ``shard_bytes`` each, however the ids are spread: one begins wherever the bytes of
+    all smaller ids pass the next multiple."""
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
-    sizes = dict(pages.groupBy(bucket.alias("bucket")).agg(F.sum(size)).collect())
-    shard, filled, places = 0, 0, []
-    for k in range((high - low) // width + 1):
-        if filled and filled + sizes.get(k, 0) > shard_bytes:
-            shard, filled = shard + 1, 0
-        filled += sizes.get(k, 0)
-        places.append(shard)
-    return F.element_at(F.lit(places), bucket + 1), shard + 1
+    sizes = pages.where("page_id is not null").groupBy(F.col("page_id").alias("_v")).agg(F.sum(size).alias("_c"))
+    filled = smaller_counts(sizes).groupBy(F.expr(f"_smaller div {shard_bytes}")).agg(F.min("_v").alias("first"))
+    firsts = np.array(sorted(row.first for row in filled.select("first").toLocalIterator()), np.int64)
+
+    @F.pandas_udf("int")
+    def shard(page_id: pd.Series) -> pd.Series:
+        return pd.Series(np.maximum(np.searchsorted(firsts, page_id.to_numpy(np.int64), "right") - 1, 0))
+
+    first = int(firsts[0]) if len(firsts) else 0
+    return shard(F.coalesce("page_id", F.lit(first).cast("long"))), max(len(firsts), 1)
 
 
 def write_archive(

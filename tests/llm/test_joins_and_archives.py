@@ -92,6 +92,16 @@ def test_archives_are_repeatable_and_read_back(spark, scratch):
     assert warc_archive.read_archive(spark, f"{scratch}/archive-empty").count() == 0
 
 
+def test_shards_follow_bytes_however_ids_are_spread(spark, scratch):
+    """Ids over the whole range of long numbers, most of them close together."""
+    ids = [-(2**63), -(2**62), *range(200), 2**62, 2**63 - 1]
+    pages = spark.createDataFrame([(i, "u", f"{i} " * 100) for i in ids], "page_id long, url string, html string")
+    folder = f"{scratch}/archive-spread"
+    shards = {r.file[5:11] for r in warc_archive.write_archive(pages, folder, shard_bytes=20_000).collect()}
+    assert 8 <= len(shards) <= 12
+    assert sorted(r.page_id for r in warc_archive.read_archive(spark, folder).collect()) == ids
+
+
 def test_archives_keep_repeated_and_missing_ids(spark, scratch):
     first, second = "a" * 1500, "b" * 1500
     rows = [(1, "u", first), (1, "u", first), (1, "v", second), (2, "w", first), (None, "x", first), (None, None, None)]
