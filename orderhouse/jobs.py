@@ -397,14 +397,12 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring ``silver.clean_orders`` up to date with the streamed orders."""
-    clean = order_streams.clean_orders_stream(spark, data_dir, CFG)
-    return Warehouse(spark).publish_table(clean, "silver", "clean_orders", warehouse.MONTH_PARTITION)
+    return order_streams.keep_silver_current(spark, data_dir, Warehouse(spark), CFG)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring ``quarantine.rejected_orders`` up to date with the streamed orders."""
-    rejected = order_streams.quarantine_stream(spark, data_dir, CFG)
-    return Warehouse(spark).publish_table(rejected, "quarantine", "rejected_orders")
+    return order_streams.quarantine_stream(spark, data_dir, CFG, wh=Warehouse(spark))
 
 
 def stream_city_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from orderhouse.config import PipelineConfig
 from orderhouse.operators import quality
 from orderhouse.plans import silver
 from orderhouse.sources import tables
+from orderhouse.sources.store import Warehouse
 from orderhouse.streaming import order_streams
 from tests.compare import rows_of_spark
 
@@ -70,6 +71,28 @@ def test_stream_in_pieces_with_restart(spark, landing, scratch):
     assert rows_of_spark(final) == rows_of_spark(_batch_clean(spark, folder))
 
 
+def test_tables_are_right_after_every_batch(spark, landing, scratch, monkeypatch):
+    """Silver and the quarantine, looked at from inside the stream."""
+    folder, wh = os.path.join(scratch, "landing-live"), Warehouse(spark)
+    _phase(landing, folder, 4)
+    publish, seen = wh.publish_partitions, []
+
+    def published(*args):
+        table = publish(*args)
+        names = [f"delivery_orders-{i}.parquet" for i in range(len(seen) + 2)]
+        raw = spark.read.schema(tables.SOURCES["orders"][1]).parquet(*[os.path.join(folder, n) for n in names])
+        seen.append(rows_of_spark(table) == rows_of_spark(silver.clean_orders(raw, CFG)))
+        return table
+
+    monkeypatch.setattr(wh, "publish_partitions", published)
+    for i in range(4):  # the order of arrival is that of the files' times
+        os.utime(os.path.join(folder, f"delivery_orders-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    order_streams.keep_silver_current(spark, folder, wh, CFG, max_files_per_trigger=1)
+    assert seen == [True] * 3
+    rejected = order_streams.quarantine_stream(spark, folder, CFG, wh=wh)
+    assert rows_of_spark(spark.table("quarantine.rejected_orders")) == rows_of_spark(rejected)
+
+
 def test_stream_quarantine_equals_rejected(spark, landing, scratch):
     folder = os.path.join(scratch, "landing-quarantine")
     _phase(landing, folder, 3)
