@@ -4,11 +4,12 @@ Texts become templates: words with digits, capitalised words inside a sentence
 and units of measure after a number turn into typed placeholders.  Windows of
 template words are hashed and joined with those of the benchmark.  Matches of
 one document and item at one alignment count if they cover enough of the item's
-windows and their slots are consistent: equal values in the item have equal
-values in the document.  A capital at the beginning of an item can be that of a
+windows with consistent slots: equal values in the item have equal values in the
+document.  Windows with a value that has several there are left out.  A capital at the beginning of an item can be that of a
 name or of a sentence, so a window's first word is tried as both.
 
-A window says enough only with some literal words.  Items without such a window,
+Windows of the plain words, whatever their case, are compared as well, since a
+copy in other capitals has other names.  A window says enough only with some literal words.  Items without such a window,
 as very short ones or mere numbers, must stand in the document whole and with
 the same values.
 
@@ -42,6 +43,8 @@ _DIGIT[48:58] = 1
 _STOP = np.zeros(256, bool)
 _STOP[[33, 46, 58, 63]] = True
 _LITERAL, _NUMBER, _NAME, _UNIT = range(4)
+# Windows of template words; of plain words of items that must match whole; of other plain words.
+_TEMPLATE, _WHOLE, _PLAIN_WORDS = range(3)
 _PLACEHOLDER = wa.mix(np.arange(101, 105, dtype=np.uint64))
 
 
@@ -81,18 +84,17 @@ def _template(chunk: wa.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def template_windows(
-    texts: DataFrame, widths: list[tuple[int, bool]] | None = None, known: np.ndarray | None = None
+    texts: DataFrame, widths: list[tuple[int, int]] | None = None, known: np.ndarray | None = None
 ) -> DataFrame:
-    """``id, window, place, width, whole, slots, total``: windows of template
-    words of the items ``id, text``, with the values of their placeholders, and
-    how many places of the item have one.  Items that must match ``whole`` have
-    windows of plain words.
+    """``id, window, place, width, sort, slots, total``: windows of template
+    words of the items ``id, text``, with the values of their placeholders, and of
+    plain words, and how many places of the item have one.
 
-    With ``widths`` and ``whole`` of all items' windows and ``known``, a bitmap
+    With ``width`` and ``sort`` of all items' windows and ``known``, a bitmap
     of their hashes, the texts are documents, and other windows are left out.
     """
     shared = None if known is None else texts.sparkSession.sparkContext.broadcast(np.packbits(known))
-    wanted = widths or [(width, whole) for width in range(1, WIDTH + 1) for whole in (False, True)]
+    wanted = widths or [(width, whole) for width in range(1, WIDTH + 1) for whole in range(3)]
 
     def scan(batches):
         bits = None if shared is None else np.unpackbits(shared.value).view(bool)
@@ -112,26 +114,26 @@ def template_windows(
                     good = inside & (found >= LEAST_LITERALS)
                     total = np.bincount(owner[good], minlength=len(sizes))
                     parts = []
-                    if (width, False) in wanted:
-                        parts.append((np.flatnonzero(good), wa.window_hashes(template, width)[good], False, slot))
+                    if (width, _TEMPLATE) in wanted:
+                        parts.append((np.flatnonzero(good), wa.window_hashes(template, width)[good], _TEMPLATE, slot))
                         turned = good & capital[at]
                         if bits is None:
                             turned &= at == rows[owner]
                         turned = np.flatnonzero(turned)
                         words = template[turned[:, None] + np.arange(width)]
                         words[:, 0] = np.where(slot[turned], value[turned], _PLACEHOLDER[_NAME])
-                        parts.append((turned, wa.window_hashes(words.ravel(), width)[::width], False, slot ^ capital))
-                    if (width, True) in wanted:
-                        if bits is None:
-                            inside &= total[owner] == 0
-                            total = np.where(total, total, sizes - width + 1)
-                        parts.append((np.flatnonzero(inside), wa.window_hashes(value, width)[inside], True, None))
-                    for places, window, whole, first in parts:
+                        parts.append((turned, wa.window_hashes(words.ravel(), width)[::width], _TEMPLATE, slot ^ capital))
+                    plain = wa.window_hashes(value, width)
+                    for sort in (_WHOLE, _PLAIN_WORDS):
+                        if (width, sort) in wanted:
+                            asked = inside if bits is not None else inside & ((total[owner] == 0) == (sort == _WHOLE))
+                            parts.append((np.flatnonzero(asked), plain[asked], sort, None))
+                    for places, window, sort, first in parts:
                         if bits is not None:
                             seen = bits[window >> np.uint64(64 - FILTER_BITS)]
                             places, window = places[seen], window[seen]
                         slots = [
-                            [] if whole else value[p : p + width][np.append(first[p], slot[p + 1 : p + width])].view(np.int64)
+                            [] if first is None else value[p : p + width][np.append(first[p], slot[p + 1 : p + width])].view(np.int64)
                             for p in places.tolist()
                         ]
                         own = owner[places]
@@ -141,15 +143,15 @@ def template_windows(
                                 pa.array(window.view(np.int64)),
                                 pa.array((places - rows[own]).astype(np.int32)),
                                 pa.array(np.full(len(places), width, np.int32)),
-                                pa.array(np.full(len(places), whole)),
+                                pa.array(np.full(len(places), sort, np.int32)),
                                 pa.array(slots, pa.list_(pa.int64())),
-                                pa.array(total[own].astype(np.int32)),
+                                pa.array((total if sort == _TEMPLATE else sizes - width + 1)[own].astype(np.int32)),
                             ],
-                            names=["id", "window", "place", "width", "whole", "slots", "total"],
+                            names=["id", "window", "place", "width", "sort", "slots", "total"],
                         )
 
     return texts.mapInArrow(
-        scan, "id long, window long, place int, width int, whole boolean, slots array<long>, total int"
+        scan, "id long, window long, place int, width int, sort int, slots array<long>, total int"
     )
 
 
@@ -166,25 +168,35 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.3
     marks = asked.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).distinct()
     known = np.zeros(1 << FILTER_BITS, bool)
     known[marks.toPandas()["bit"].to_numpy(np.int64)] = True  # at most 2 ** FILTER_BITS
-    widths = [tuple(r) for r in asked.select("width", "whole").distinct().collect()]
+    widths = [tuple(r) for r in asked.select("width", "sort").distinct().collect()]
     if not widths:
         return docs.sparkSession.createDataFrame([], LEAKS)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    seen = template_windows(texts, widths, known).select("id", "window", "width", "whole", "place", "slots")
-    both = seen.toDF("doc_id", "window", "width", "whole", "doc_place", "doc_slots").join(
-        asked.withColumnRenamed("id", "item_id"), ["window", "width", "whole"]
+    seen = template_windows(texts, widths, known).select("id", "window", "width", "sort", "place", "slots")
+    both = seen.toDF("doc_id", "window", "width", "sort", "doc_place", "doc_slots").join(
+        asked.withColumnRenamed("id", "item_id"), ["window", "width", "sort"]
     )
     pairs = F.arrays_zip(F.col("slots").alias("item"), F.col("doc_slots").alias("doc"))
-    groups = both.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "whole").agg(
-        (F.count_distinct("place") / F.first("total")).alias("share"),
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+    groups = both.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("place")).alias("shift"), "sort").agg(
+        F.collect_set(F.struct("place", pairs.alias("pairs"))).alias("windows"), F.first("total").alias("total")
     )
-    values = F.array_distinct(F.transform("pairs", lambda p: p["item"]))
-    changed = F.size(F.filter("pairs", lambda p: p["item"] != p["doc"]))
+    groups = groups.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
+    several = F.filter("pairs", lambda p: F.exists("pairs", lambda q: (p["item"] == q["item"]) & (p["doc"] != q["doc"])))
+    groups = groups.withColumn("several", F.transform(several, lambda p: p["item"]))
+    clear = F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda p: F.array_contains("several", p["item"])))
+    groups = groups.withColumn("windows", clear)
+    changed = F.size(F.array_distinct(F.filter(F.flatten("windows.pairs"), lambda p: p["item"] != p["doc"])))
+    share = F.size(F.array_distinct("windows.place")) / F.col("total")
+    shares = groups.select("doc_id", "item_id", "sort", share.alias("share"), changed.alias("changed"))
     return (
-        groups.where((F.size("pairs") == F.size(values)) & (~F.col("whole") | (F.col("share") == 1)))
+        shares.where((F.col("share") > 0) & ((F.col("sort") != _WHOLE) | (F.col("share") == 1)))
+        .groupBy("doc_id", "item_id", "sort")
+        .agg(F.sum("share").alias("share"), F.min("changed").alias("changed"))
         .groupBy("doc_id", "item_id")
-        .agg(F.sum("share").alias("share"), F.min(changed).alias("changed_slots"))
+        .agg(
+            F.max("share").alias("share"),
+            F.coalesce(F.min(F.when(F.col("sort") == _TEMPLATE, F.col("changed"))), F.lit(0)).alias("changed_slots"),
+        )
         .where(F.col("share") >= least_share)
     )
 

@@ -188,6 +188,19 @@ def test_templates_find_changed_numbers_and_names_only_if_consistent(spark):
     assert set(found) == {1, 3} and found[1] > 0 and found[3] == 0
 
 
+def test_copies_in_other_capitals_or_with_one_changed_name_are_found(spark):
+    item = (
+        "Yesterday evening Natalia sold clips to 48 of her friends, and later Natalia gave half as many to "
+        "Robert. How many clips did Natalia have left after Robert had taken his share home?"
+    )
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    other = "Yesterday evening Robert went home early, and later he gave his friends half of the old books that he had left."
+    rows = [(1, item.lower()), (2, item.upper()), (3, item.replace("Natalia", "Natalia Perez", 1)), (4, f"So: {item}"), (5, other)]
+    rows.append((6, item.replace("Natalia", "Olga").replace("48", "52")))
+    found = {r.doc_id for r in decontamination.leaked_items(table(spark, rows), benchmark).collect()}
+    assert found == {1, 2, 3, 4, 6}
+
+
 def test_questions_of_numbers_and_short_ones_are_found(spark):
     items = [
         (1, "What is 12 plus 7?"),
