@@ -5,8 +5,8 @@ with the smallest hash of some window is an anchor.  Anchors depend on nearby
 bytes of the same text only, so an insertion shifts no later one, and any two
 equal stretches of the least length share an anchor.  Anchors are joined by
 hash with their first occurrence, by document and position, and both texts are
-compared byte by byte to where the match ends.  Matches that touch make a
-passage, which counts if it is long enough.
+compared byte by byte to where the match ends.  A match counts if it is long
+enough by itself, so every passage stands whole where the result says.
 
 NULL and empty texts have no passages.  Of repeated rows all but the first are
 repeated passages whole, if long enough.  An empty table gives an empty result;
@@ -24,6 +24,7 @@ from orderhouse.llm import wordarrays as wa
 from orderhouse.sources.store import checkpoint_root
 
 PASSAGES = "doc_id long, start int, stop int, first_doc_id long, first_start int"
+MARK_BITS = 26
 RUNS = "node long, start int, stop int, first_node long, first_start int"
 
 
@@ -72,13 +73,29 @@ def _identified(docs: DataFrame, text: str) -> DataFrame:
     return rows.where("text <> ''").select(F.xxhash64("doc_id", "text").alias("node"), "doc_id", "text")
 
 
-def document_anchors(rows: DataFrame, least: int) -> DataFrame:
-    """``hash, doc_id, node, start``: byte positions of every anchor."""
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of the first ``MARK_BITS`` bits of hashes, at most 8 MB."""
+    mark = F.shiftrightunsigned("hash", 64 - MARK_BITS)
+    words = hashes.select((mark / 64).cast("int").alias("word"), (mark % 64).cast("int").alias("bit"))
+    words = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return marks.view(np.uint64)
+
+
+def document_anchors(rows: DataFrame, least: int, marks: np.ndarray | None = None) -> DataFrame:
+    """``hash, doc_id, node, start``: byte positions of every anchor, or of those whose
+    hashes may be among the marked ones."""
+    shared = None if marks is None else rows.sparkSession.sparkContext.broadcast(marks)
 
     def find(batches):
         for batch in batches:
             for chunk in wa.chunks(batch.column(2), lower=False):
                 places, hashes = anchors(chunk.data, chunk.offsets, least)
+                if shared is not None:
+                    mark = hashes >> np.uint64(64 - MARK_BITS)
+                    seen = (shared.value[mark >> np.uint64(6)] >> (mark & np.uint64(63))) & np.uint64(1) > 0
+                    places, hashes = places[seen], hashes[seen]
                 row = np.searchsorted(chunk.offsets, places, "right") - 1
                 owner = pa.array(row + chunk.first)
                 start = (places - chunk.offsets[row]).astype(np.int32)
@@ -107,7 +124,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int = 120)
         .select("hash", "first")
         .checkpoint()
     )
-    later = found.join(firsts, "hash").where(
+    again = document_anchors(rows, min_bytes, _marks(firsts))
+    later = again.join(firsts, "hash").where(
         (F.col("node") != F.col("first.node")) | (F.col("start") != F.col("first.start"))
     )
     parts = later.groupBy("node").agg(F.array_sort(F.collect_set(F.struct("start", "first"))).alias("parts"))
@@ -129,14 +147,14 @@ def repeated_passages(docs: DataFrame, text: str = "text", min_bytes: int = 120)
     )
     matches = compared.groupBy("node").agg(F.array_sort(F.collect_set("run")).alias("runs"))
     passages = matches.join(texts, "node").dropDuplicates(["node"]).select("doc_id", "text", "runs")
-    again = (
+    repeated_rows = (
         rows.groupBy("node", "doc_id", F.octet_length("text").alias("stop"))
         .agg(F.count(F.lit(1)).alias("times"))
         .where((F.col("times") > 1) & (F.col("stop") >= min_bytes))
         .select("doc_id", "stop", F.explode(F.sequence(F.lit(2), F.col("times"))))
         .select("doc_id", F.lit(0).alias("start"), "stop", F.col("doc_id").alias("first_doc_id"), F.lit(0).alias("first_start"))
     )
-    return passages.mapInArrow(_extend(min_bytes), PASSAGES).unionByName(again)
+    return passages.mapInArrow(_extend(min_bytes), PASSAGES).unionByName(repeated_rows)
 
 
 def _join_anchors(piece: int):
@@ -171,8 +189,8 @@ def _shared(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _extend(min_bytes: int):
-    """Extend the matches of each text to both sides and join those that touch
-    to passages."""
+    """Extend the matches of each text to both sides and join those that touch at both
+    places to passages; one inside another passage is left out."""
 
     def extend(batches):
         for batch in batches:
@@ -187,12 +205,16 @@ def _extend(min_bytes: int):
                     right = _shared(data[run["stop"] : run["stop"] + len(after)], after)
                     parts.append((run["start"] - left, run["stop"] + right, run["first_doc_id"], run["first_start"] - left))
                 joined = []
-                for start, stop, *first in sorted(parts, key=lambda p: (p[0], -p[1])):
-                    if joined and start <= joined[-1][2]:
-                        joined[-1][2] = max(joined[-1][2], stop)
+                for first_id, shift, start, stop in sorted((p[2], p[3] - p[0], p[0], p[1]) for p in parts):
+                    if joined and joined[-1][:2] == [first_id, shift] and start <= joined[-1][3]:
+                        joined[-1][3] = max(joined[-1][3], stop)
                     else:
-                        joined.append([doc_id, start, stop, *first])
-                rows += [p for p in joined if p[2] - p[1] >= min_bytes]
+                        joined.append([first_id, shift, start, stop])
+                reached = -1
+                for first_id, shift, start, stop in sorted(joined, key=lambda p: (p[2], -p[3])):
+                    if stop - start >= min_bytes and stop > reached:
+                        rows.append([doc_id, start, stop, first_id, start + shift])
+                        reached = stop
             columns = zip(*rows) if rows else [[]] * 5
             types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32())
             yield pa.RecordBatch.from_arrays(

@@ -174,6 +174,20 @@ def test_every_passage_of_the_least_length_is_found_whole(spark):
     assert set(found) == expected and len(found) == len(expected) + 1
 
 
+def test_short_repeats_side_by_side_are_no_passage(spark):
+    """Two pieces of 75 bytes from two documents; longer ones stand where they are said to."""
+    draw = np.random.default_rng(8)
+    line = lambda n: "".join(draw.choice(list("abcdefghij klm"), n))
+    texts = {i: line(600) for i in range(60)}
+    for i in range(0, 20):
+        texts[100 + i] = line(200) + texts[i][100:175] + texts[i + 20][300:375] + line(200)
+        texts[200 + i] = line(90) + texts[i][50:250] + texts[i + 20][300:500] + line(90)
+    found = chunk_dedup.repeated_passages(table(spark, texts.items())).collect()
+    assert {r.doc_id for r in found} == set(range(200, 220)) and len(found) == 40
+    for r in found:
+        assert texts[r.doc_id][r.start : r.stop] == texts[r.first_doc_id][r.first_start :][: r.stop - r.start]
+
+
 def test_templates_find_changed_numbers_and_names_only_if_consistent(spark):
     items = [(7, "The train leaves at 15 miles from Berlin and then Tom ate 15 apples there today"), (8, None), (9, "y z")]
     rows = [
