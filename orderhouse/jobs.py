@@ -7,14 +7,16 @@ through ``orderhouse.sources.store.Warehouse`` and return the published rows.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
-from orderhouse.ml import delivery_time, models
+from orderhouse.ml import customer_value, delivery_time, models
 from orderhouse.operators import approx, cleaning, dedup, profiles, quality, similar, synth
-from orderhouse.plans import customers, deliveries, gold, marts, reports, silver, updates, warehouse
+from orderhouse.plans import customers, deliveries, gold, marts, reports, sharing, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
 from orderhouse.sources.store import Warehouse, checkpoint_root
@@ -386,6 +388,29 @@ def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restaurant_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.restated_months(_clean(spark, data_dir), tables.order_updates(spark, data_dir), CFG)
+
+
+def pseudonymised_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the fact and the customer and rider dimensions without people in them,
+    in the layer ``shared``; returns the fact.
+
+    The secret is the setting ``orderhouse.pseudonym.secret``.  Without it, every run
+    draws one of its own, so pseudonyms of two runs don't match.
+    """
+    secret = spark.conf.get("orderhouse.pseudonym.secret", None) or secrets.token_hex(32)
+    checkpoint_root(spark)
+    clean, wh = _clean(spark, data_dir).checkpoint(), Warehouse(spark)
+    dims = {
+        "dim_customer": gold.dim_customer(tables.customers(spark, data_dir), clean, CFG),
+        "dim_rider": gold.dim_rider(tables.riders(spark, data_dir), clean, CFG),
+    }
+    for name, dim in dims.items():
+        wh.publish_table(sharing.pseudonymised(dim, secret), "shared", name)
+    return wh.publish_table(sharing.pseudonymised(gold.fct_delivery(clean, CFG), secret), "shared", "fct_delivery")
+
+
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the correction extract to the published warehouse: silver and the
     fact are rewritten only in the order months it touches, and each dimension
@@ -500,6 +525,18 @@ def delivery_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every customer known on the first of October was expected to spend until
+    the clock, and what they did spend."""
+    now = "2024-10-01 00:00:00"
+    history = silver.clean_orders(tables.orders(spark, data_dir), PipelineConfig(as_of=now))
+    later = _clean(spark, data_dir).where(F.col("order_datetime") > F.lit(now).cast("timestamp_ntz"))
+    spent = later.groupBy("customer_id").agg(F.sum("grand_total").cast("decimal(29,4)").alias("actual_value"))
+    estimates = customer_value.customer_value_estimates(history, now, before="2024-07-01 00:00:00")
+    actual = F.coalesce("actual_value", F.lit(0).cast("decimal(29,4)")).alias("actual_value")
+    return estimates.join(spent, "customer_id", "left").select("customer_id", "estimated_value", actual)
+
+
 def synth_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic master rows of every kind, as many of each as the given
     master table holds, stacked as (kind, key, name, city, attribute)."""
