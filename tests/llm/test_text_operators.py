@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderhouse.llm import chunk_dedup, decontamination, language_id, language_model, packing, personal_data
@@ -99,9 +100,9 @@ def test_language_model_counts_exactly_and_adds_up(spark):
     docs = table(spark, rows)
     counts = language_model.count_words(docs).checkpoint()
     vocabulary = language_model.Vocabulary(counts)
-    weights = language_model.train(docs, vocabulary)
+    model = language_model.train(docs, vocabulary)
     extra = docs.unionByName(table(spark, [(1000, "Never SEEN water")]))
-    found = {r.doc_id: r for r in language_model.score_texts(extra, counts, vocabulary, weights).collect()}
+    found = {r.doc_id: r for r in language_model.score_texts(extra, counts, vocabulary, model).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", t.lower() if t and t.isascii() else t or ""), None] for i, t in rows}
     total = Counter(w for words in tokens.values() for w in words)
     below = sum(total.values()) + len(total) + 1
@@ -111,9 +112,58 @@ def test_language_model_counts_exactly_and_adds_up(spark):
         assert found[i].n_known == sum(total[w] > 0 for w in words)
         assert found[i].base_score == pytest.approx(sum(math.log10((total[w] + 1) / below) for w in words))
         assert found[i].score < 0
-    hidden = weights["context"][3] + weights["context"][language_model.CLASSES + 1 + 5]
-    chances = np.exp(hidden @ weights["target"].T + weights["bias"] - language_model.log_normalisers(weights)[3, 5])
-    assert chances.sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_scores_as_word_by_word(spark):
+    rows = [(i, text("aa", i, 30) + f" rare{i} word{i} also{i}") for i in range(200)] + ODD
+    docs = table(spark, rows)
+    counts = language_model.count_words(docs).checkpoint()
+    vocabulary = language_model.Vocabulary(counts)
+    model = language_model.train(docs, vocabulary)
+    leaves, size = len(vocabulary.leaves), language_model.SIZE
+    number = {r.word: r.n for r in counts.collect()}
+    assert 1 < len(vocabulary.words) < len(number)
+
+    def chances(one, two):
+        """Probabilities of all leaves, class by class."""
+        context = model.rows[one, :size].astype(float) + model.rows[two, :size][::-1]
+        scores = model.rows[:, :size] @ context + model.rows[:, size]
+        groups = np.exp(scores[model.groups :])
+        words = np.exp(scores[model.targets : model.groups])
+        inside = np.bincount(vocabulary.classes, words)
+        return groups[vocabulary.classes] / groups.sum() * words / inside[vocabulary.classes]
+
+    assert chances(3, 5).sum() == pytest.approx(1)
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, counts, vocabulary, model).collect()}
+    for i, value in rows[:5]:
+        chunk = next(language_model.wa.chunks(pa.array([value])))
+        one = two = leaves
+        expected = 0.0
+        for word in language_model._tokens(chunk)[0].tolist():
+            own = np.flatnonzero(vocabulary.words == word)
+            ending = word % language_model.ENDINGS
+            leaf = vocabulary.leaves[own[0] if len(own) else len(vocabulary.words) + ending]
+            share = 1 if len(own) else (number[word] + 1) / vocabulary.rest[ending]
+            expected += math.log10(chances(one, two)[leaf] * share)
+            one, two = leaf, one
+        assert found[i] == pytest.approx(expected, rel=1e-4)
+
+
+def test_language_model_learns_word_order_and_takes_empty_tables(spark):
+    docs = table(spark, [(i, "red fox sees blue owl " * 10_000) for i in range(16)])
+    counts = language_model.count_words(docs).checkpoint()
+    vocabulary = language_model.Vocabulary(counts)
+    model = language_model.train(docs, vocabulary)
+    pair = table(spark, [(1, "red fox sees blue owl " * 5), (2, "fox red owl blue sees " * 5), (2, "fox red owl blue sees " * 5)])
+    scores = [r.score for r in language_model.score_texts(pair, counts, vocabulary, model).orderBy("doc_id").collect()]
+    assert len(scores) == 3 and scores[1] == scores[2] and scores[0] > scores[1] + 5
+    none = docs.limit(0)
+    counts = language_model.count_words(none).checkpoint()
+    vocabulary = language_model.Vocabulary(counts)
+    model = language_model.train(none, vocabulary)
+    assert language_model.score_texts(none, counts, vocabulary, model).count() == 0
+    unseen = language_model.score_texts(pair, counts, vocabulary, model).collect()
+    assert all(r.n_known == 0 and r.score < 0 and r.base_score == 0 for r in unseen)
 
 
 def test_packed_pieces_hold_all_tokens(spark):
