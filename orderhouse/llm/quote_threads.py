@@ -4,8 +4,12 @@ Lines that start with ``>`` quote earlier messages, more marks deeper ones.
 Quoted lines and messages' own lines are hashed without marks, case and spacing,
 and joined: a message replies to the one that wrote what it quotes at the first
 level below the same second level, else to one that wrote the same passage, else
-to the one that wrote most of its lines.  Chains of replies make conversations, whose messages come
-without quotes, by depth and id.
+to the one that wrote most of its lines.  Chains of replies make conversations.  Their messages come
+without quotes and with positions: 1, 2, 3, ... in order of id, so that every
+reply stands after what it answers.
+
+A line such as "On Monday A wrote:" goes with the quote that it introduces; where
+no quote follows, it belongs to its author's text.
 
 Where several messages wrote the same, the latest before the reply counts, so
 repeated short messages and copied conversations keep apart.  A message never replies to a later one, so
@@ -26,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderhouse.operators.ranking import positions_within
 from orderhouse.sources.store import checkpoint_root
 
 MARKS = re.compile(r"(?:\s*>)+\s?")
@@ -35,8 +40,8 @@ OTHERS = re.compile(r"[\W_]+")
 
 def _own_text(text: Column) -> Column:
     """The text without quoted lines and the lines that introduce quotes."""
-    lines = F.filter(F.split(text, "\n"), lambda x: ~x.rlike(r"^\s*>") & ~x.rlike(r"^On .* wrote:\s*$"))
-    return F.trim(F.array_join(lines, "\n"))
+    text = F.regexp_replace(text, r"(?m)^On [^\n]* wrote:\s*\n(?=[^\S\n]*>)", "")
+    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda x: ~x.rlike(r"^\s*>")), "\n"))
 
 
 def _hash(*parts: str) -> int:
@@ -48,17 +53,21 @@ def _keys(text: str) -> Iterator[tuple[int, int, int, bool]]:
     quotes at the first level: the passage with the one quoted below it, the
     passage, and its lines."""
     levels: dict[int, list[str]] = {0: [], 1: [], 2: []}
-    for line in text.split("\n"):
+    below = 0
+    for line in reversed(text.split("\n")):
         marks = MARKS.match(line)
         level = marks[0].count(">") if marks else 0
-        words = OTHERS.sub(" ", line[marks.end() :] if marks else line).strip().lower()
-        if words and level in levels and not INTRODUCES.match(line):
+        line = line[marks.end() :] if marks else line
+        words = OTHERS.sub(" ", line).strip().lower()
+        if words and level in levels and not (below > level and INTRODUCES.match(line)):
             levels[level].append(words)
+        if marks or line.strip():
+            below = level
     for level in (0, 1):
         lines = levels[level]
         if lines:
-            passage, below = "\n".join(lines), "\n".join(levels[level + 1])
-            yield _hash("below", passage, below), len(passage), 0, level == 0
+            passage, deeper = "\n".join(lines), "\n".join(levels[level + 1])
+            yield _hash("below", passage, deeper), len(passage), 0, level == 0
             yield _hash("passage", passage), len(passage), 1, level == 0
             for line in set(lines):
                 yield _hash("line", line), len(line), 2, level == 0
@@ -168,11 +177,16 @@ def conversations(messages: DataFrame) -> DataFrame:
         paths = longer.drop("moved")
         if longer.where("moved").isEmpty():
             break
-    threads = (
-        paths.join(links, "message_id", "left")
+    placed = positions_within(paths, "top", [F.col("message_id")])
+    return (
+        placed.join(links, "message_id", "left")
         .join(messages, "message_id")
         .select(
-            F.col("top").alias("conversation_id"), "message_id", "parent_id", "depth", _own_text(F.col("text")).alias("text")
+            F.col("top").alias("conversation_id"),
+            (F.col("_position") + 1).alias("position"),
+            "message_id",
+            "parent_id",
+            "depth",
+            _own_text(F.col("text")).alias("text"),
         )
     )
-    return threads.orderBy("conversation_id", "depth", "message_id")

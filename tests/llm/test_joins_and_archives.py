@@ -130,6 +130,28 @@ def test_threads_follow_quotes(spark):
     assert [r.text for r in found if r.message_id == 3] == ["See you then."]
 
 
+def test_threads_keep_authors_lines_and_give_positions(spark):
+    # All messages are made up for the test.
+    rows = [
+        (1, "On this point Darwin wrote:\nnothing at all."),
+        (2, "I doubt it.\nOn Friday A wrote:\n\n> On this point Darwin wrote:\n> nothing at all."),
+        (3, "So do I.\n> On this point Darwin wrote:\n> nothing at all."),
+        (4, "Why?\n> I doubt it.\n> On Friday A wrote:\n> > On this point Darwin wrote:\n> > nothing at all."),
+        (5, "On Sunday B wrote:"),
+    ]
+    messages = spark.createDataFrame([(*r, 0, 0) for r in rows], "message_id long, text string, depth int, top int")
+    found = {r.message_id: r for r in quote_threads.conversations(messages).collect()}
+    assert {i: (r.conversation_id, r.position, r.parent_id, r.depth) for i, r in found.items()} == {
+        1: (1, 1, None, 0),
+        2: (1, 2, 1, 1),
+        3: (1, 3, 1, 1),
+        4: (1, 4, 2, 2),
+        5: (5, 1, None, 0),
+    }
+    assert [found[i].text for i in range(1, 6)] == [rows[0][1], "I doubt it.", "So do I.", "Why?", rows[4][1]]
+    assert quote_threads.conversations(messages.limit(0)).count() == 0
+
+
 def test_threads_keep_repeated_messages_apart(spark):
     first = [(1, "Lunch?"), (2, "Thanks!\n> Lunch?"), (3, "Welcome\n> Thanks!\n> > Lunch?")]
     other = [(4, "Dinner?"), (5, "Thanks!\n> Dinner?"), (7, "Welcome\n> Thanks!\n> > Dinner?")]
