@@ -41,6 +41,7 @@ CONTEXT = {
     "iban": "iban|account|bank|transfer",
 }
 CONTEXT_REACH = 40
+BLOCK = 256
 BYTE_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -74,19 +75,23 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 def _spans(text: Column, kind: str) -> Column:
     """Confirmed spans of one kind.  The pieces between matches have known
-    lengths, which add up to the matches' positions."""
+    lengths, which add up to the matches' positions; their ends hold the words
+    before a match."""
     pattern = F.lit(PATTERNS[kind])
     none = F.expr("cast(array() as array<struct<from:int,kind:int,to:int,score:double>>)")
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"), matches.alias("value")
+        F.transform(
+            F.split(text, pattern, -1),
+            lambda piece: F.struct(F.length(piece).alias("size"), F.right(piece, F.lit(CONTEXT_REACH)).alias("end")),
+        ).alias("gap"),
+        matches.alias("value"),
     )
 
     def step(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
+        start = done["at"] + part["gap"]["size"]
         end = start + F.length(part["value"])
-        near = F.substr(text, F.greatest(start - CONTEXT_REACH + 1, F.lit(1)), F.least(start, F.lit(CONTEXT_REACH)))
-        helped = F.lower(near).rlike(rf"\b(?:{CONTEXT[kind]})")
+        helped = F.lower(part["gap"]["end"]).rlike(rf"\b(?:{CONTEXT[kind]})")
         span = F.struct(
             start.alias("from"),
             F.lit(KINDS.index(kind)).alias("kind"),
@@ -99,8 +104,18 @@ def _spans(text: Column, kind: str) -> Column:
             F.when(found, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"),
         )
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.aggregate(parts, begin, step, lambda done: done["spans"])
+    def blocks(parts: Column) -> Column:
+        """Spans of all parts.  Lists grow by copying, so each block has its own."""
+
+        def block(done: Column, number: Column) -> Column:
+            begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans"))
+            return F.concat(done, F.array(F.aggregate(F.slice(parts, number * BLOCK + 1, F.lit(BLOCK)), begin, step)))
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(parts) / BLOCK).cast("int"))
+        begin = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+        return F.flatten(F.transform(F.aggregate(numbers, begin, block), lambda x: x["spans"]))
+
+    found = F.transform(F.array(parts), blocks)[0]
     if kind in NEEDED:
         worth = F.contains(text, F.lit(NEEDED[kind]))
     else:

@@ -95,6 +95,15 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in language_id.identify(table(spark, rows), none).collect()} == {"und"}
 
 
+def test_personal_data_in_texts_with_very_many_matches(spark):
+    # Made-up addresses; their number is a multiple of no block size.
+    value = "write to " + " and ".join(f"user{i}@mail.example.com" for i in range(1_100))
+    found = personal_data.find_personal_data(table(spark, [(1, value)])).first().spans
+    expected = [(m.start(), 0, m.end()) for m in re.finditer(r"user\d+@mail\.example\.com", value)]
+    assert [tuple(s)[:3] for s in found] == expected
+    assert (found[0].score, found[1].score) == (1.0, 0.7)
+
+
 def test_language_model_counts_exactly_and_adds_up(spark):
     rows = [(i, text("aa", i, 30) + f" rare{i}") for i in range(60)] + ODD
     docs = table(spark, rows)
