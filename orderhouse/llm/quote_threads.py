@@ -129,6 +129,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     order = ["key", "message_id", "own"]  # what a message quotes comes before what it writes
     quotes = (
         message_keys(messages)
+        .checkpoint()  # finding the ranges reads all keys once more
         .repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(_latest_writers, "task int, key long, message_id long, parent_id long, kind int, size long")
