@@ -144,8 +144,8 @@ def test_threads_keep_authors_lines_and_give_positions(spark):
     assert {i: (r.conversation_id, r.position, r.parent_id, r.depth) for i, r in found.items()} == {
         1: (1, 1, None, 0),
         2: (1, 2, 1, 1),
-        3: (1, 3, 1, 1),
-        4: (1, 4, 2, 2),
+        3: (1, 4, 1, 1),
+        4: (1, 3, 2, 2),
         5: (5, 1, None, 0),
     }
     assert [found[i].text for i in range(1, 6)] == [rows[0][1], "I doubt it.", "So do I.", "Why?", rows[4][1]]
@@ -164,6 +164,48 @@ def test_threads_keep_repeated_messages_apart(spark):
     assert parents == expected | {100 + i: 99 + i if i % 2 else None for i in range(400)}
 
 
+def test_threads_follow_every_branch_to_its_end(spark):
+    """Random trees of made-up messages against a plain walk; some quote only part of a
+    message, in lines of other lengths, or answer one that is missing."""
+    numbers = random.Random(4)
+    word = lambda: "".join(numbers.choice("abcdefgh") for _ in range(7))
+    texts, parents, rows, lost = {}, {}, [], set(range(50, 1_200, 97))
+    for i in range(1_200):
+        near = numbers.choice([i - 1, numbers.randrange(max(i - 30, 0), i), 7]) if i > 7 else i - 1
+        parent = None if i % 150 == 0 else near
+        texts[i], parents[i] = [" ".join(word() for _ in range(4)) for _ in range(3)], parent
+        quoted, above, marks = [], parent, "> "
+        while above is not None and len(marks) < 8:
+            lines = texts[above]
+            if marks == "> " and i % 5 == 0 and above not in lost:
+                lines = lines[:2]
+            elif i % 3 == 0:
+                lines = " ".join(lines).split(" ", 5)
+            quoted += [marks + line for line in lines]
+            above, marks = parents[above], "> " + marks
+        rows.append((i * 10**15, "\n".join([*texts[i], *quoted])))
+    for i in range(1_200):
+        while parents[i] in lost:
+            parents[i] = parents[parents[i]]
+    replies, expected = {}, {}
+    for i in sorted(set(parents) - lost, reverse=True):
+        replies.setdefault(parents[i], []).append(i)
+    waiting = [(i, i, 0) for i in replies[None]]
+    sizes = dict.fromkeys(replies[None], 0)
+    while waiting:
+        i, top, depth = waiting.pop()
+        sizes[top] += 1
+        expected[i] = (top, sizes[top], parents[i], depth)
+        waiting += [(reply, top, depth + 1) for reply in replies.get(i, [])]
+    messages = spark.createDataFrame([r for r in rows if r[0] // 10**15 not in lost], "message_id long, text string")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    found = quote_threads.conversations(messages).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    number = lambda i: None if i is None else i // 10**15
+    assert {number(r.message_id): (number(r.conversation_id), r.position, number(r.parent_id), r.depth) for r in found} == expected
+    assert all(r.text == "\n".join(texts[number(r.message_id)]) for r in found)
+
+
 def test_pipeline_keeps_different_texts_with_one_id(spark, scratch):
     numbers = random.Random(9)
     texts = [" ".join(f"{numbers.choice('abcdef')}{numbers.randrange(900)}" for _ in range(40)) for _ in range(5)]
