@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderhouse.config import PipelineConfig
 from orderhouse.functions.calendar import calendar_columns
 from orderhouse.ml import customer_value, delivery_time, models
-from orderhouse.operators import approx, cleaning, dedup, profiles, quality, similar, synth
+from orderhouse.operators import approx, cleaning, dedup, profiles, quality, similar, synth, tallies
 from orderhouse.plans import customers, deliveries, gold, marts, reports, sharing, silver, updates, warehouse
 from orderhouse.schemas import CLEAN_ORDERS_DDL
 from orderhouse.sources import csv_io, tables
@@ -418,6 +418,14 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.apply_folder(spark, data_dir, CFG)["dim_customer"]
 
 
+def corrected_restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the correction extract to silver, count the orders of the months that it
+    changes again, and return the summaries of all restaurants from all months' counts."""
+    wh = Warehouse(spark)
+    warehouse.merge_extract(spark, data_dir, CFG, wh)
+    return tallies.restaurant_summary(warehouse.refresh_tallies(wh))
+
+
 # -- streams -------------------------------------------------------------------------------------------
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

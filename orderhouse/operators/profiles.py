@@ -35,6 +35,11 @@ def customer_summary(clean: DataFrame) -> DataFrame:
         F.mode("payment_method", True).alias("preferred_payment"),
         F.mode("city", True).alias("most_ordered_from_city"),
     )
+    return customer_columns(g)
+
+
+def customer_columns(g: DataFrame) -> DataFrame:
+    """The columns of a customer summary from sums and counts."""
     return g.select(
         "customer_id",
         "total_orders",
@@ -70,6 +75,11 @@ def rider_summary(clean: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_delivery_date"),
         )
     )
+    return rider_columns(g)
+
+
+def rider_columns(g: DataFrame) -> DataFrame:
+    """The columns of a rider summary from sums and counts."""
     return g.select(
         "rider_id",
         "total_deliveries",
@@ -101,6 +111,11 @@ def restaurant_summary(clean: DataFrame) -> DataFrame:
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return restaurant_columns(g)
+
+
+def restaurant_columns(g: DataFrame) -> DataFrame:
+    """The columns of a restaurant summary from sums and counts."""
     return g.select(
         "restaurant_id",
         "total_orders",

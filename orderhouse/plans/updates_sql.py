@@ -1,6 +1,6 @@
 """DuckDB statements stating what the correction-extract jobs return."""
 
-from orderhouse.plans.oracle_parts import CITY_LIST_SQL, CLEAN_CTE_SQL, VALID_FILTER_SQL
+from orderhouse.plans.oracle_parts import CITY_LIST_SQL, CLEAN_CTE_SQL, RESTAURANT_SUMMARY_CTE_SQL, VALID_FILTER_SQL
 
 _MERGED = (
     "order_id, order_datetime, order_date, order_month, order_hour, order_day_of_week, "
@@ -63,3 +63,7 @@ SELECT CAST(u.extracted_at AS DATE) AS extract_date,
 FROM order_updates u LEFT JOIN known k ON u.order_id = k.order_id
 GROUP BY CAST(u.extracted_at AS DATE)
 """
+
+CORRECTED_RESTAURANT_SUMMARY_SQL = (
+    f"WITH clean AS ({MERGE_ORDER_UPDATES_SQL}), {RESTAURANT_SUMMARY_CTE_SQL} SELECT * FROM restaurant_summary"
+)

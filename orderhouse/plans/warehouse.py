@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.config import PipelineConfig
 from orderhouse.operators.quality import rejected_orders
+from orderhouse.operators.tallies import order_tallies
 from orderhouse.plans import gold, silver, updates
 from orderhouse.schemas import CLEAN_ORDER_COLUMNS
 from orderhouse.sources import tables
@@ -119,6 +120,28 @@ def merge_extract(
     return wh.publish_table(merged, "silver", "clean_orders", MONTH_PARTITION, content)
 
 
+def refresh_tallies(wh: Warehouse) -> DataFrame:
+    """Bring ``gold.order_tallies`` up to date with silver and return it.
+
+    Only orders of the months whose folders changed since the last count are read.
+    """
+    version, counted = wh.version("silver", "clean_orders"), wh.content("gold", "order_tallies")
+    clean = wh.snapshot("silver", "clean_orders")
+    if not counted:
+        return wh.publish_table(order_tallies(clean), "gold", "order_tallies", MONTH_PARTITION, version)
+    months = changed_months(wh, counted, version)
+    if not months:
+        return wh.table("gold", "order_tallies")
+    changed = order_tallies(clean.where(F.col("order_month").isin(months)))
+    return wh.publish_partitions(changed, "gold", "order_tallies", "order_month", months, version)
+
+
+def changed_months(wh: Warehouse, before: str, after: str) -> list[str]:
+    """Months that two versions of a table don't hold in the same folder."""
+    old, new = wh.partition_locations(before), wh.partition_locations(after)
+    return sorted(m for m in old.keys() | new.keys() if old.get(m) != new.get(m))
+
+
 def masters_content(wh: Warehouse) -> str:
     return " ".join(tables.fingerprint(wh.table("bronze", name)) for name in RAW_TABLES[1:])
 
@@ -256,9 +279,7 @@ def apply_extract(
     wh.publish_partitions(merged_months, "silver", "clean_orders", "order_month", months)
     merged = wh.snapshot("silver", "clean_orders")
     before = wh.snapshot("gold", BUILT_FROM)
-    old = wh.partition_locations(wh.version("gold", BUILT_FROM))
-    new = wh.partition_locations(wh.version("silver", "clean_orders"))
-    months = sorted(m for m in old.keys() | new.keys() if old.get(m) != new.get(m))
+    months = changed_months(wh, wh.version("gold", BUILT_FROM), wh.version("silver", "clean_orders"))
     in_months = F.col("order_month").isin(months)
     checkpoint_root(wh.spark)
     added, removed = (

@@ -205,7 +205,7 @@ class Warehouse:
         return out
 
     def publish_partitions(
-        self, df: DataFrame, layer: str, name: str, column: str, values: list[str]
+        self, df: DataFrame, layer: str, name: str, column: str, values: list[str], content: str | None = None
     ) -> DataFrame:
         """Replace only the partitions ``column`` in ``values`` of a published
         partitioned table with the rows of ``df`` (which holds rows of those
@@ -214,6 +214,7 @@ class Warehouse:
         Only those rows are written.  The new version takes their folders and
         the current version's folders of every other partition; a listed
         partition without rows is left out.  All change for readers at once.
+        The note of what the table was made of stays unless ``content`` is given.
         """
         path = self.new_version_path(layer, name)
         self._write_partitions(df, path, [column])
@@ -228,7 +229,8 @@ class Warehouse:
         )
         if kept:
             self.spark.sql(f"ALTER TABLE {version} ADD{kept}")
-        content = self.content(layer, name) or ""
+        if content is None:
+            content = self.content(layer, name) or ""
         return self.publish_view(layer, name, f"SELECT {_columns(df)} FROM {version}", version, content)
 
     def location(self, layer: str, name: str) -> str:

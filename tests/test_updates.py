@@ -139,3 +139,37 @@ def test_extracts_in_turn_equal_both_at_once(spark, small_dir, scratch):
     dim = jobs.incremental_gold_refresh(spark, folders[0])
     assert rows_of_spark(dim) == rows_of_spark(gold.dim_customer(tables.customers(spark, small_dir), both, CFG))
     assert rows_of_spark(Warehouse(spark).table("silver", "clean_orders").select(*both.columns)) == expected
+
+
+def test_corrected_summary_matches_sql(spark, data_dir):
+    assert_same(jobs.corrected_restaurant_summary(spark, data_dir), duck(data_dir),
+                updates_sql.CORRECTED_RESTAURANT_SUMMARY_SQL)
+
+
+def test_tallies_follow_changes_and_count_only_changed_months(spark, small_dir, odd_dir):
+    from pyspark.sql import functions as F
+
+    from orderhouse.operators import profiles, tallies
+    from orderhouse.plans import warehouse
+
+    wh = Warehouse(spark)
+    summaries = ("customer_summary", "rider_summary", "restaurant_summary")
+
+    def check():
+        counted, clean = warehouse.refresh_tallies(wh), wh.table("silver", "clean_orders")
+        for name in summaries:
+            one, other = getattr(tallies, name)(counted), getattr(profiles, name)(clean)
+            assert one.schema.simpleString() == other.schema.simpleString()
+            assert rows_of_spark(one) == rows_of_spark(other), name
+        return wh.partition_locations(wh.version("gold", "order_tallies"))
+
+    for folder in (odd_dir, small_dir):
+        warehouse.refresh(spark, folder, CFG, wh)
+        first = check()
+    extract = tables.order_updates(spark, small_dir).filter(F.month("order_datetime") == 3)
+    warehouse.apply_extract(wh, extract, CFG)
+    second = check()
+    moved = {m for m in second if second[m] != first.get(m)}
+    assert moved and len(moved) < len(first)
+    assert check() == second
+    assert tallies.rider_summary(tallies.order_tallies(wh.table("silver", "clean_orders").limit(0))).count() == 0
