@@ -8,6 +8,7 @@ import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -229,3 +230,15 @@ def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, odd_dir, scratc
         assert 0.8 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_packed_entries_keep_what_links_need():
+    entries = np.zeros(4, similar_sets.ENTRY)
+    entries["key"], entries["node"] = [5, 2**40 - 1, 2**63 + 7, 9], [1, 2**32 - 1, 0, 3]
+    entries["low"], entries["high"] = [1, 300, 70_000, 60_000], [1, 400, 90_000, 80_000]
+    packed = similar_sets._packed(entries)
+    found = similar_sets._unpacked(packed)
+    assert len(packed) * 24 == entries.nbytes * 13
+    assert found["key"].tolist() == [5, 2**40 - 1, 7, 9] and found["node"].tolist() == entries["node"].tolist()
+    assert (found["low"] <= entries["low"]).all() and (found["high"] >= entries["high"]).all()
+    assert found["high"][:2].tolist() == [1, 400]
