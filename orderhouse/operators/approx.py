@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,21 @@ def uniform(seed: int, *cols: Column | str) -> Column:
 
 
 def approx_distinct_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact order counts and HyperLogLog++ distinct customers per restaurant.
+    """Exact order counts and HyperLogLog estimates of distinct customers per restaurant.
 
     Each partition builds one sketch per restaurant and the sketches merge
-    after the shuffle, so a hot restaurant costs one small register array per
-    partition.  With ``rsd`` 0.01 the estimate is within 5% of the truth by a
-    wide margin; small counts are nearly exact.
+    after the shuffle, so a hot restaurant costs one sketch per partition.  A
+    sketch grows with its customers up to a fixed size, so many small
+    restaurants need little memory.  With ``rsd`` 0.01 the estimate is within 5%
+    of the truth by a wide margin; small counts are nearly exact.
     """
+    bits = math.ceil(2 * math.log2(1.04 / rsd))
     return (
         clean.filter(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)).alias("approx_unique_customers"),
         )
     )
 

@@ -25,6 +25,12 @@ def test_approx_distinct_within_bound(spark, data_dir):
         assert abs(est[k] - v) <= max(2, 0.05 * v), (k, est[k], v)
 
 
+def test_small_restaurants_have_small_exact_sketches(spark):
+    visits = spark.range(36_000).selectExpr("cast(id % 3000 as string) as restaurant_id", "cast(id as string) as customer_id")
+    counted = approx.approx_distinct_customers(visits)
+    assert counted.where("orders = 12 and approx_unique_customers = 12").count() == 3000
+
+
 def test_quantiles_rank_condition(spark, data_dir):
     got = {r.city: r for r in jobs.approx_order_value_quantiles(spark, data_dir).collect()}
     values = {}
