@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from orderhouse import jobs
 from orderhouse.ml import models
+from orderhouse.ml.features import encode_target
 from orderhouse.sources import tables
 from tests.compare import rows_of_spark
 
@@ -65,3 +66,15 @@ def test_forecast_backtest(spark, data_dir):
     ).first()
     assert fc.select("forecast_date").distinct().count() == 14
     assert r.mae <= 1.1 * r.flat_mae, r
+
+
+def test_encoding_brings_attributes_along(spark):
+    rows = [("a", 1.0, True), ("a", 0.0, True), ("a", None, False), ("b", 1.0, False), (None, 1.0, True)]
+    d = spark.createDataFrame(rows, "rider_id string, late double, learn boolean")
+    vehicles = spark.createDataFrame([("b", "bike"), ("c", "car")], "rider_id string, vehicle string")
+    got = encode_target(d, "rider_id", "late", "rate", F.col("learn"), attributes=vehicles)
+    alone = encode_target(d, "rider_id", "late", "rate", F.col("learn")).join(vehicles, "rider_id", "left")
+    columns = ["rider_id", "late", "learn", "rate", "vehicle"]
+    assert rows_of_spark(got.select(*columns)) == rows_of_spark(alone.select(*columns))
+    assert got.where("vehicle = 'bike'").count() == 1
+    assert got.count() == len(rows)
