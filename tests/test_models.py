@@ -78,3 +78,11 @@ def test_encoding_brings_attributes_along(spark):
     assert rows_of_spark(got.select(*columns)) == rows_of_spark(alone.select(*columns))
     assert got.where("vehicle = 'bike'").count() == 1
     assert got.count() == len(rows)
+
+
+def test_ratings_are_predicted_from_stored_features(spark, small_dir):
+    predictions, _ = models.rating_prediction(
+        jobs._fact(spark, small_dir), tables.riders(spark, small_dir), tables.restaurants(spark, small_dir)
+    )
+    plan = predictions._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
