@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.exact import ratio_half_up
-from orderhouse.ml.features import encode_target
+from orderhouse.ml.features import dealt_out, encode_target
 from orderhouse.plans.deliveries import MINUTE_US, timed_deliveries
 from orderhouse.sources.store import checkpoint_root
 
@@ -56,7 +56,7 @@ def delivery_time_estimates(
         model = GBTRegressor(
             featuresCol="features", labelCol="minutes", lossType="absolute", maxIter=trees, maxDepth=5, seed=seed
         )
-        scored = model.fit(train).transform(asked)
+        scored = model.fit(dealt_out(train.select("features", "minutes"))).transform(asked)
     return scored.select(
         "order_id",
         F.greatest("prediction", F.lit(1.0)).alias("estimated_minutes"),

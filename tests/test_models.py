@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderhouse import jobs
 from orderhouse.ml import models
-from orderhouse.ml.features import encode_target
+from orderhouse.ml.features import dealt_out, encode_target
 from orderhouse.sources import tables
 from tests.compare import rows_of_spark
 
@@ -86,3 +86,12 @@ def test_ratings_are_predicted_from_stored_features(spark, small_dir):
     )
     plan = predictions._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_training_rows_are_dealt_out(spark):
+    rows = spark.range(0, 1000, numPartitions=2)
+    dealt = dealt_out(rows, 100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert rows_of_spark(dealt) == rows_of_spark(rows)
+    assert dealt_out(rows, 500).rdd.getNumPartitions() == 2
