@@ -20,6 +20,8 @@ read.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,7 @@ _TEMPLATE, _WHOLE, _PLAIN_WORDS = range(3)
 _PLACEHOLDER = wa.mix(np.arange(101, 105, dtype=np.uint64))
 
 
+@cache
 def _unit_hashes() -> np.ndarray:
     hashes = []
     for unit in UNITS:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderhouse.llm import chunk_dedup, decontamination, language_id, language_model, packing, personal_data
+from orderhouse.llm import chunk_dedup, decontamination, language_id, language_model, packing, personal_data, wordarrays
 
 WORDS = {
     "aa": "the of and with from that this there which water".split(),
@@ -297,3 +298,13 @@ def test_empty_tables(spark):
     assert chunk_dedup.repeated_passages(docs).count() == 0
     assert decontamination.leaked_items(docs, benchmark).count() == 0
     assert packing.pack_documents(docs).count() == 0
+
+
+def test_templates_of_many_texts_take_little_memory():
+    texts = pa.array(["How many red apples are in 12 boxes of Anna? " * 50] * 3000)  # 7 MB, made up
+    tracemalloc.start()
+    for chunk in wordarrays.chunks(texts, lower=False):
+        decontamination._template(chunk)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
