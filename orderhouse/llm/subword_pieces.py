@@ -6,8 +6,9 @@ of equal ones the leftmost, is joined, and its new neighbours enter the agenda,
 until none is left.  Symbols outside the vocabulary become their bytes.
 
 No piece goes on after a word's end, so words are encoded one by one and
-remembered.  Words new to a task are also encoded by the sentencepiece library,
-an Arrow batch at a time; a difference fails the job.
+remembered.  The words that are new in about a million characters are merged together,
+a row of an array each.  They are also encoded by the sentencepiece library; a
+difference fails the job.
 
 NULL and empty texts have no ids and decode to the empty text.  Repeated rows are
 encoded once each, an empty table gives an empty result, and other columns are not
@@ -18,9 +19,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +32,21 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space in pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
-SLICE = 1 << 20  # characters of a text that are split into words at once
+SLICE = 1 << 20  # characters that are split into words at once
 SHORT = 64  # characters; longer words are not remembered
 CACHED_WORDS = 500_000
+MERGED_WORDS = 1 << 13  # at once
+CHECKED_WORDS = 200  # in one text for the library
+NO_SYMBOL = (1 << 21) - 1  # above all ids and characters
+
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class PieceEncoder(dict):
     """Ids of whole texts under the model file at ``path``; as a dictionary, the
-    ids of the words seen so far."""
+    ids of the words seen so far, as bytes of 32-bit numbers."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -52,41 +61,82 @@ class PieceEncoder(dict):
         joins_words = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         if joins_words or len(self.bytes) < 256 or model.normalize("a") != f"{SPACE}a":
             raise ValueError(f"{path} is no vocabulary of words that start with a space, with bytes for the rest")
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(word) > SHORT:  # cut where no piece can reach across
-            cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self.pairs]
-            parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
-            return tuple(chain.from_iterable(self._symbol_ids(self.merge(part)) for part in parts))
-        ids = self[word] = tuple(self._symbol_ids(self.merge(word)))
-        self.fresh.append(word)
-        return ids
-
-    def _symbol_ids(self, symbols: list[str]) -> list[int]:
-        ids = list(map(self.ids.get, symbols))
-        if None in ids:
-            known = ([i] if i is not None else map(self.bytes.get, s.encode()) for i, s in zip(ids, symbols))
-            return list(chain.from_iterable(known))
-        return ids
+        self._number_symbols()
+
+    def _number_symbols(self) -> None:
+        """Number pieces by their ids and other characters above them, and list the
+        pairs of symbols that form a piece."""
+        self.size = len(self.library)
+        self.symbols = np.arange(self.size, self.size + 0x110000)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
+        joined = {NO_SYMBOL << 21 | NO_SYMBOL: NO_SYMBOL}
+        for piece, i in self.ids.items():
+            for at in range(1, len(piece)):
+                left, right = (self.symbols[ord(s)] if len(s) == 1 else self.ids.get(s) for s in (piece[:at], piece[at:]))
+                if left is not None and right is not None:
+                    joined[int(left) << 21 | int(right)] = i
+        self.joins = np.array(sorted(joined))
+        self.joined = np.array([joined[pair] for pair in self.joins.tolist()])
+        self.join_cost = np.array([-self.library.get_score(i) if i != NO_SYMBOL else np.inf for i in self.joined.tolist()], np.float32)
+
+    def _find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where pairs of symbols are listed; the last place for those that form no piece."""
+        pair = left << 21 | right
+        at = self.joins.searchsorted(pair)
+        return np.where(self.joins[at] == pair, at, len(self.joins) - 1)
+
+    def _merge_rows(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols of each row that are left when its agenda is empty.  Rows end
+        with at least one ``NO_SYMBOL``, before and after."""
+        merged = np.full_like(symbols, NO_SYMBOL)
+        rows, agenda = np.arange(len(symbols)), np.full(symbols.shape, np.inf, np.float32)
+        agenda[:, :-1] = self.join_cost[self._find(symbols[:, :-1], symbols[:, 1:])]
+        while len(rows):
+            best = agenda.argmin(1)
+            more = agenda[np.arange(len(rows)), best] < np.inf
+            merged[rows[~more], : symbols.shape[1]] = symbols[~more]
+            rows, symbols, agenda, best = rows[more], symbols[more], agenda[more], best[more]
+            row = np.arange(len(rows))
+            symbols[row, best] = self.joined[self._find(symbols[row, best], symbols[row, best + 1])]
+            left = np.ones(symbols.shape, bool)
+            left[row, best + 1] = False
+            shape = len(rows), symbols.shape[1] - 1
+            symbols, agenda = symbols[left].reshape(shape), agenda[left].reshape(shape)
+            for at in (best, best - 1):  # before the first symbol comes the last one, which joins nothing
+                agenda[row, at] = self.join_cost[self._find(symbols[row, at], symbols[row, at + 1])]
+        return merged
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode and remember words of at most ``SHORT`` characters."""
+        words = sorted(words, key=len)
+        for first in range(0, len(words), MERGED_WORDS):
+            some = words[first : first + MERGED_WORDS]
+            width = len(some[-1]) + 1
+            codes = np.frombuffer("".join([word.ljust(width) for word in some]).encode("utf-32-le"), np.uint32)
+            symbols = self.symbols[codes].reshape(-1, width)
+            symbols[np.arange(width) >= np.array([*map(len, some)])[:, None]] = NO_SYMBOL
+            symbols = self._merge_rows(symbols)
+            used = symbols != NO_SYMBOL
+            ids = symbols[used].astype(np.int32).tobytes()
+            ends = (4 * used.sum(1).cumsum()).tolist()
+            self.update(zip(some, [ids[a:b] for a, b in zip([0, *ends], ends)]))
+            for row in np.flatnonzero((used & (symbols >= self.size)).any(1)).tolist():
+                self[some[row]] = _packed(chain.from_iterable(map(self._with_bytes, symbols[row, used[row]].tolist())))
+        self.fresh += words
+
+    def _with_bytes(self, symbol: int) -> Iterable[int]:
+        return [symbol] if symbol < self.size else map(self.bytes.get, chr(symbol - self.size).encode())
+
+    def __missing__(self, word: str) -> bytes:
+        """Ids of a long word, cut where no piece can reach across."""
+        cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self.pairs]
+        symbols = chain.from_iterable(self.merge(word[a:b]) for a, b in zip([0, *cuts], [*cuts, len(word)]))
+        return _packed(chain.from_iterable([self.ids[s]] if s in self.ids else map(self.bytes.get, s.encode()) for s in symbols))
 
     def merge(self, text: str) -> list[str]:
-        """The symbols that are left when the agenda is empty."""
-        if len(text) > SHORT:
-            return self._merge_long(text)
-        symbols, cost, never = list(text), self.cost, float("inf")
-        agenda = [cost.get(pair, never) for pair in map(str.__add__, symbols, symbols[1:])]
-        while agenda and (best := min(agenda)) < never:
-            at = agenda.index(best)
-            symbols[at] += symbols.pop(at + 1)
-            del agenda[at]
-            if at < len(agenda):
-                agenda[at] = cost.get(symbols[at] + symbols[at + 1], never)
-            if at:
-                agenda[at - 1] = cost.get(symbols[at - 1] + symbols[at], never)
-        return symbols
-
-    def _merge_long(self, text: str) -> list[str]:
-        """The same with a heap as agenda, for which long runs are no burden."""
+        """The symbols of a long run that are left when the agenda, a heap, is empty."""
         symbols, cost = list(text), self.cost
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         pairs = enumerate(map(str.__add__, symbols, symbols[1:]))
@@ -108,18 +158,37 @@ class PieceEncoder(dict):
         return [symbol for symbol in symbols if symbol]
 
     def encode(self, text: str) -> np.ndarray:
-        text, ids = self.library.normalize(text), []
-        for part in _slices(text):
-            words = WORD.findall(part)
-            ids.append(np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32))
-        return np.concatenate(ids)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Iterable[str]) -> list[np.ndarray]:
+        slices, ids, waiting, size = [], [], [], 0
+        for text in texts:
+            slices.append(0)
+            for part in _slices(self.library.normalize(text)):
+                waiting.append(WORD.findall(part))
+                slices[-1] += 1
+                size += len(part)
+                if size >= SLICE:
+                    ids += self._look_up(waiting)
+                    waiting, size = [], 0
+        parts = iter(ids + self._look_up(waiting))
+        return [np.frombuffer(b"".join(islice(parts, count)), np.int32) for count in slices]
+
+    def _look_up(self, parts: list[list[str]]) -> list[bytes]:
+        self.learn(word for word in set().union(*parts).difference(self) if len(word) <= SHORT)
+        ids = [b"".join(map(self.__getitem__, words)) for words in parts]
+        self.check()
+        return ids
 
     def check(self) -> None:
         """Compare the words new since the last check with the library's ids."""
         words = [word for word in self.fresh if word[:1] == SPACE != word]
-        for word, ids in zip(words, self.library.encode([w[1:].replace(SPACE, " ") for w in words], num_threads=1)):
-            if list(self[word]) != ids:
-                raise ValueError(f"the agenda's ids of {word!r} are not the library's")
+        inner = [word for word in words if word[-1] != SPACE]  # only these can stand before others
+        groups = [inner[first : first + CHECKED_WORDS] for first in range(0, len(inner), CHECKED_WORDS)]
+        for group in groups + [[word] for word in words if word[-1] == SPACE]:
+            ids = self.library.encode("".join(group)[1:].replace(SPACE, " "))
+            if b"".join([bytes(self[word]) for word in group]) != _packed(ids):
+                raise ValueError(f"the agenda's ids are not the library's for one of the words {group}")
         self.fresh.clear()
         if len(self) > CACHED_WORDS:
             self.clear()
@@ -152,8 +221,7 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     def encode(batches):
         encoder = _encoder(model)
         for batch in batches:
-            ids = [encoder.encode(value.as_py() or "") for value in batch.column(1)]
-            encoder.check()
+            ids = encoder.encode_all(value.as_py() or "" for value in batch.column(1))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))
             yield pa.RecordBatch.from_arrays(

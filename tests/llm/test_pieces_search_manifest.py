@@ -60,6 +60,15 @@ def test_pieces_of_random_texts_and_of_sliced_ones(monkeypatch):
         encoder.check()
 
 
+def test_new_words_are_merged_together(monkeypatch):
+    encoder, rounds = subword_pieces.PieceEncoder(MODEL), []
+    merge = encoder._merge_rows
+    monkeypatch.setattr(encoder, "_merge_rows", lambda symbols: rounds.append(len(symbols)) or merge(symbols))
+    texts = [f"made up word{i} été{i}, 日{i}" for i in range(500)]
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == encoder.library.encode(texts)
+    assert rounds == [1502]  # every different word once, all in one array
+
+
 # -- search ------------------------------------------------------------------------------------
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
