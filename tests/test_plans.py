@@ -105,3 +105,8 @@ def test_top_k_limits_each_city_before_the_shuffle(spark, small_dir):
     df.write.format("noop").mode("overwrite").save()
     before_shuffle = _plan(df).split("Exchange hashpartitioning(city")[1]
     assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
+
+
+def test_similar_restaurants_are_ranked_without_joining_their_pairs_again(spark, small_dir):
+    ranking = _plan(jobs.also_ordered_restaurants(spark, small_dir)).split("Window [")[1]
+    assert "Join" not in ranking.split("HashAggregate")[0]
