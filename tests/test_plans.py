@@ -10,6 +10,7 @@ from orderhouse import jobs
 from orderhouse.config import PipelineConfig
 from orderhouse.plans import gold, silver
 from orderhouse.sources import tables
+from orderhouse.sources.store import Warehouse
 from tests.compare import rows_of_spark
 
 PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas",
@@ -44,6 +45,20 @@ def test_fact_over_published_silver_has_no_shuffle(spark, small_dir):
     assert "Exchange" not in _plan(fact)
 
 
+def test_fact_is_published_where_silver_lies(spark, small_dir, monkeypatch):
+    moved, write = [], Warehouse._write_partitions
+
+    def noted(self, df, path, partition_by, in_place=False):
+        if "/fct_delivery/" in path:
+            moved.append(not in_place or "Exchange" in _plan(df))
+        write(self, df, path, partition_by, in_place)
+
+    monkeypatch.setattr(Warehouse, "_write_partitions", noted)
+    jobs.refresh_warehouse(spark, small_dir)
+    jobs.incremental_gold_refresh(spark, small_dir)
+    assert len(moved) >= 2 and not any(moved)
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     df = jobs.trim_text(spark, small_dir)
     plan = _plan(df)
