@@ -59,6 +59,19 @@ def test_fact_is_published_where_silver_lies(spark, small_dir, monkeypatch):
     assert len(moved) >= 2 and not any(moved)
 
 
+def test_tallies_are_written_where_they_were_counted(spark, small_dir, monkeypatch):
+    dealt, write = [], Warehouse._write_partitions
+
+    def noted(self, df, path, partition_by, in_place=False):
+        if "/order_tallies/" in path:
+            dealt.append(not in_place)
+        write(self, df, path, partition_by, in_place)
+
+    monkeypatch.setattr(Warehouse, "_write_partitions", noted)
+    jobs.corrected_restaurant_summary(spark, small_dir)
+    assert dealt == [False]
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     df = jobs.trim_text(spark, small_dir)
     plan = _plan(df)
